@@ -18,7 +18,13 @@ from gtrack.operators import reads as R
 from gtrack.operators import requests as RQ
 from gtrack.operators import summaries as SU
 from gtrack.plans import catalog as CA
+from gtrack.plans import workspace as W
 from gtrack.plans.tables import Tables
+from gtrack.sources import convert as CV
+from gtrack.sources import fasta as FA
+from gtrack.sources import sam as SAM
+from gtrack.sources import tracks as TR
+from gtrack.sources import writers as WR
 
 
 def _dictionary(t: Tables) -> DataFrame:
@@ -265,3 +271,60 @@ def region_feature_densities(spark: SparkSession, root: str) -> DataFrame:
 def top_requested_regions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return RQ.top_requested_regions(_answerable(t, _entries(t)))
+
+
+# Ingest ---------------------------------------------------------------------------
+
+def _converted(spark: SparkSession, lines: DataFrame, kind: str, label: str) -> DataFrame:
+    target = W.scratch_path(spark, label)
+    CV.convert_lines(lines, kind, target)
+    return TR.read_track(spark, target, kind)
+
+
+def convert_sam(spark: SparkSession, root: str) -> DataFrame:
+    """Convert the SAM files of the ``sam_lines`` table to a track; returns the written track."""
+    return _converted(spark, Tables(spark, root).lines("sam_lines"), S.ALIGNMENT, "alignments")
+
+
+def convert_vcf(spark: SparkSession, root: str) -> DataFrame:
+    return _converted(spark, Tables(spark, root).lines("vcf_lines"), S.VARIANTS, "variants")
+
+
+def convert_fasta(spark: SparkSession, root: str) -> DataFrame:
+    return _converted(spark, Tables(spark, root).lines("fasta_lines"), S.REFERENCE, "fragments")
+
+
+def _all_lines(t: Tables) -> DataFrame:
+    return t.lines("sam_lines").unionByName(t.lines("vcf_lines")).unionByName(t.lines("fasta_lines"))
+
+
+def convert_by_extension(spark: SparkSession, root: str) -> DataFrame:
+    """Convert every file of the three line tables by extension; one outcome row per file."""
+    t = Tables(spark, root)
+    lines = _all_lines(t)
+    base = W.scratch_path(spark, "batch")
+    CV.convert_batch(lines, {k: f"{base}/{k.lower()}" for k in S.KINDS}, f"{base}/rejected")
+    return CV.outcomes(lines)
+
+
+def fasta_index(spark: SparkSession, root: str) -> DataFrame:
+    return FA.fasta_index(Tables(spark, root).lines("fasta_lines"))
+
+
+def sam_file_headers(spark: SparkSession, root: str) -> DataFrame:
+    return SAM.file_headers(Tables(spark, root).lines("sam_lines"))
+
+
+def write_sorted_track(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the alignment track partitioned by contig and sorted by start; returns it read back."""
+    target = W.scratch_path(spark, "sorted-alignments")
+    WR.write_track(Tables(spark, root).alignments(), target)
+    return TR.read_track(spark, target, S.ALIGNMENT)
+
+
+def alignment_track_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Contradicting fields of alignment records; the problems are also written as a quarantine table."""
+    problems = R.validate_alignments(Tables(spark, root).alignments_stored())
+    target = W.scratch_path(spark, "alignment-problems")
+    WR.write_table(problems, target)
+    return spark.read.parquet(target)
