@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gtrack import schemas as S
+from gtrack.operators import coverage as CO
 from gtrack.operators import dictionaries as D
+from gtrack.operators import graph as GR
+from gtrack.operators import sequences as SQ
+from gtrack.operators import variants as VA
 from gtrack.operators import features as FE
 from gtrack.operators import reads as R
 from gtrack.operators import requests as RQ
@@ -21,6 +25,7 @@ from gtrack.plans import catalog as CA
 from gtrack.plans import workspace as W
 from gtrack.plans.tables import Tables
 from gtrack.sources import convert as CV
+from gtrack.sources import export as EX
 from gtrack.sources import fasta as FA
 from gtrack.sources import sam as SAM
 from gtrack.sources import tracks as TR
@@ -328,3 +333,53 @@ def alignment_track_validation(spark: SparkSession, root: str) -> DataFrame:
     target = W.scratch_path(spark, "alignment-problems")
     WR.write_table(problems, target)
     return spark.read.parquet(target)
+
+
+# Coverage, variants, reference ----------------------------------------------------
+
+def coverage_bins(spark: SparkSession, root: str, bin_size: int = 1000) -> DataFrame:
+    """Mean depth of counted reads in fixed bins along every dictionary contig."""
+    t = Tables(spark, root)
+    return CO.coverage_bins(t.alignments(), _dictionary(t), bin_size)
+
+
+def coverage_islands(spark: SparkSession, root: str) -> DataFrame:
+    return CO.coverage_islands(Tables(spark, root).alignments())
+
+
+def variant_read_depth(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return VA.variant_read_depth(t.variants(), t.alignments())
+
+
+def variant_allele_support(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return VA.variant_allele_support(t.variants(), t.alignments())
+
+
+def variant_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return VA.variant_reference_check(t.variants(), t.fragments())
+
+
+def contig_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return SQ.contig_sequences(Tables(spark, root).fragments())
+
+
+def scaffold_link_components(spark: SparkSession, root: str, min_links: int = 3) -> DataFrame:
+    return GR.scaffold_link_components(Tables(spark, root).alignments(), min_links)
+
+
+def request_features_json(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON features document per answerable request, written to a folder and read back."""
+    t = Tables(spark, root)
+    entries = _entries(t)
+    served = _served(t, entries)
+    dictionaries = {
+        e.track_id: D.sequence_dictionary(D.stored_alignment_names(e.stored()))
+        for e in CA.servable(entries) if e.file_type == S.ALIGNMENT
+    }
+    docs = RQ.features_json(_answerable(t, entries), served, dictionaries)
+    target = W.scratch_path(spark, "feature-documents")
+    EX.write_documents(docs, target)
+    return EX.read_documents(spark, target)
