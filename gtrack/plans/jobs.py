@@ -15,6 +15,7 @@ from gtrack import schemas as S
 from gtrack.operators import coverage as CO
 from gtrack.operators import dictionaries as D
 from gtrack.operators import graph as GR
+from gtrack.operators import recalibration as BQ
 from gtrack.operators import sequences as SQ
 from gtrack.operators import variants as VA
 from gtrack.operators import features as FE
@@ -383,3 +384,9 @@ def request_features_json(spark: SparkSession, root: str) -> DataFrame:
     target = W.scratch_path(spark, "feature-documents")
     EX.write_documents(docs, target)
     return EX.read_documents(spark, target)
+
+
+def base_quality_recalibration(spark: SparkSession, root: str) -> DataFrame:
+    """Empirical quality per read group and reported quality, known variant sites masked."""
+    t = Tables(spark, root)
+    return BQ.base_quality_table(t.alignments(), t.fragments(), t.variants())
