@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gtrack import schemas as S
-from gtrack.functions.quality import decode_qualities_expr
+from gtrack.functions.quality import decode_qualities_expr, decode_qualities_native
 from gtrack.operators import dictionaries as D
 from gtrack.operators import features as FE
 from gtrack.operators import summaries as SU
@@ -94,9 +94,11 @@ def test_contig_extents_of_empty_track(spark):
 
 
 def test_decode_qualities(spark):
-    df = spark.createDataFrame([("!+5I~",), ("",), (None,)], "qual string")
+    # Made-up quality strings, including characters below the Phred+33 range and outside ASCII.
+    df = spark.createDataFrame([("!+5I~",), ("",), (None,), (" ",), ("é!",)], "qual string")
     got = [r[0] for r in df.select(decode_qualities_expr("qual")).collect()]
-    assert got == ["0 10 20 40 93", "", None]
+    native = [r[0] for r in df.select(decode_qualities_native("qual")).collect()]
+    assert got == native == ["0 10 20 40 93", "", None, "-1", "200 0"]
 
 
 def test_pack_flags_and_strand(spark):

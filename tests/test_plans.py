@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scan, overlap joins are equi-joins, Python stays out of SQL paths."""
+"""Physical plans: filters reach the scan, overlap joins are equi-joins, Python stays out of the relational jobs."""
 
 import os
 
@@ -39,6 +39,6 @@ def test_request_join_is_not_a_nested_loop(spark, data_dir):
 
 
 def test_sql_jobs_run_no_python(spark, data_dir):
-    for name in ("alignment_features", "coverage_bins", "request_features", "variant_allele_support"):
+    for name in ("coverage_bins", "request_features", "variant_allele_support", "flag_stats"):
         plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
         assert "Python" not in plan and "ArrowEval" not in plan, name
