@@ -86,6 +86,18 @@ def alignment_region_features_compat(spark: SparkSession, root: str, contig: str
     return alignment_region_features(spark, root, contig, start, end, compat=True)
 
 
+def track_region_features(spark: SparkSession, track_path: str, kind: str, contig: str, start: int, end: int,
+                          compat: bool = False) -> DataFrame:
+    """Sorted display features of one region of a track written by ``write_track``.
+
+    The region filter prunes the contig partition and row groups; alignment
+    tracks number contigs from their stored dictionary sidecar.
+    """
+    track = TR.read_track(spark, track_path, kind)
+    dictionary = WR.dictionary_of(spark, track_path) if kind == S.ALIGNMENT else None
+    return FE.region_features(track, kind, contig, start, end, dictionary=dictionary, compat=compat)
+
+
 def variant_region_features(spark: SparkSession, root: str, contig: str = "chr1", start: int = 20000,
                             end: int = 120000) -> DataFrame:
     return FE.region_features(Tables(spark, root).variants(), "Variants", contig, start, end)
@@ -309,8 +321,7 @@ def convert_by_extension(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lines = _all_lines(t)
     base = W.scratch_path(spark, "batch")
-    CV.convert_batch(lines, {k: f"{base}/{k.lower()}" for k in S.KINDS}, f"{base}/rejected")
-    return CV.outcomes(lines)
+    return CV.convert_batch(lines, {k: f"{base}/{k.lower()}" for k in S.KINDS}, f"{base}/rejected")
 
 
 def fasta_index(spark: SparkSession, root: str) -> DataFrame:

@@ -45,10 +45,20 @@ def quarantine_path(target: str) -> str:
     return target.rstrip("/") + "_quarantine"
 
 
-def convert_lines(lines: DataFrame, kind: str, target: str,
-                  fragment_length: int = DEFAULT_FRAGMENT_LENGTH) -> None:
-    """Parse numbered lines of one kind and write the track (and its quarantine) at ``target``."""
-    rows, quarantine = parse_lines(lines, kind, fragment_length)
+SOURCE_COLUMN = "source_file"
+
+
+def convert_lines(lines: DataFrame, kind: str, target: str, fragment_length: int = DEFAULT_FRAGMENT_LENGTH,
+                  keep_source: bool = False) -> None:
+    """Parse numbered lines of one kind and write the track (and its quarantine) at ``target``.
+
+    ``keep_source=True`` stores each row's source file in a ``source_file``
+    column beside the canonical ones, so per-file counts can be read back
+    from one column instead of parsing again.
+    """
+    rows, quarantine = parse_lines(lines, kind, fragment_length, keep_file=keep_source)
+    if keep_source:
+        rows = rows.withColumnRenamed("file_path", SOURCE_COLUMN)
     if quarantine is not None:
         write_table(quarantine, quarantine_path(target))
     write_track(rows, target)
@@ -110,13 +120,28 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 
 def convert_batch(lines: DataFrame, targets: dict[str, str], rejected_target: str,
-                  fragment_length: int = DEFAULT_FRAGMENT_LENGTH) -> None:
+                  fragment_length: int = DEFAULT_FRAGMENT_LENGTH) -> DataFrame:
     """Write each accepted file's rows into the track of its kind and record rejected files.
 
     ``targets`` maps a kind to its output folder; ``rejected_target`` receives
     the rejected files with their reason instead of failing the batch.
+    Returns ``file_path, ext, kind, accepted, rows_written``, the per-file
+    counts read back from the written tracks' source column.
     """
-    tagged = lines.join(_files(lines).select("file_path", "kind"), "file_path")
+    spark = lines.sparkSession
+    files = _files(lines)
+    tagged = lines.join(files.select("file_path", "kind"), "file_path")
+    counts = None
     for kind, target in targets.items():
-        convert_lines(tagged.where(F.col("kind") == kind).drop("kind"), kind, target, fragment_length)
+        convert_lines(tagged.where(F.col("kind") == kind).drop("kind"), kind, target, fragment_length,
+                      keep_source=True)
+        per_file = spark.read.parquet(target).groupBy(F.col(SOURCE_COLUMN).alias("file_path")).agg(
+            F.count(F.lit(1)).alias("rows_written")
+        )
+        counts = per_file if counts is None else counts.unionByName(per_file)
     write_table(rejected_files(lines), rejected_target)
+    return files.join(counts, "file_path", "left").select(
+        "file_path", "ext", "kind",
+        F.col("kind").isNotNull().alias("accepted"),
+        F.when(F.col("kind").isNotNull(), F.coalesce(F.col("rows_written"), F.lit(0))).cast("long").alias("rows_written"),
+    )

@@ -17,11 +17,20 @@ from gtrack.functions.cigar import reference_span
 INTEGER = r"^-?[0-9]+$"
 
 
+def once(value: Column) -> Column:
+    """``value`` as a column computed once per row.
+
+    A one-element explode is a generator: filters on its output cannot be
+    pushed beneath it and so never re-inline (and re-evaluate) the expression.
+    """
+    return F.explode(F.array(value))
+
+
 def _clean(lines: DataFrame) -> DataFrame:
     """Remove one trailing carriage return and drop empty lines."""
-    return lines.select(
-        "file_path", "line_no", F.regexp_replace("line", "\r$", "").alias("line")
-    ).where(F.col("line") != "")
+    line = F.col("line")
+    trimmed = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
+    return lines.select("file_path", "line_no", once(trimmed).alias("line")).where(F.col("line") != "")
 
 
 def _header_field(fields: Column, tag: str) -> Column:
@@ -69,8 +78,7 @@ def parse_sam(lines: DataFrame, keep_file: bool = False) -> tuple[DataFrame, Dat
     ``file_path`` column on the alignment rows.
     """
     body = _clean(lines).where(~F.col("line").startswith("@"))
-    f = F.split(F.col("line"), "\t")
-    tagged = body.select("file_path", "line_no", "line", f.alias("f"))
+    tagged = body.select("file_path", "line_no", "line", once(F.split(F.col("line"), "\t")).alias("f"))
 
     def field(i: int) -> Column:
         return F.get(F.col("f"), i)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gtrack import schemas as S
+from gtrack.sources.sam import once
 
 
 def parse_vcf(lines: DataFrame, keep_file: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -20,10 +21,12 @@ def parse_vcf(lines: DataFrame, keep_file: bool = False) -> tuple[DataFrame, Dat
     the INFO ``END`` value when one is given. ALT ``.`` gives one row with a
     null allele.
     """
-    clean = lines.select(
-        "file_path", "line_no", F.regexp_replace("line", "\r$", "").alias("line")
-    ).where((F.col("line") != "") & ~F.col("line").startswith("#"))
-    tagged = clean.withColumn("f", F.split(F.col("line"), "\t"))
+    line = F.col("line")
+    trimmed = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
+    clean = lines.select("file_path", "line_no", once(trimmed).alias("line")).where(
+        (F.col("line") != "") & ~F.col("line").startswith("#")
+    )
+    tagged = clean.select("*", once(F.split(F.col("line"), "\t")).alias("f"))
 
     def field(i: int) -> Column:
         return F.get(F.col("f"), i)

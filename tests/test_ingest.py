@@ -109,3 +109,21 @@ def test_batch_outcomes(spark):
     got = {r.file_path: (r.ext, r.kind, r.accepted, r.rows_written) for r in CV.outcomes(lines).collect()}
     assert got == {"a/x.sam": ("sam", "Alignment", True, 1), "b/y.fa": ("fa", None, False, None),
                    "noext": (None, None, False, None)}
+
+
+def test_written_alignment_track_carries_its_dictionary(spark, scratch, data_dir):
+    from gtrack.operators.dictionaries import sequence_dictionary
+    from gtrack.plans import jobs
+    from gtrack.sources.writers import dictionary_of
+
+    root = os.path.join(data_dir, "sf0.001")
+    reads = jobs.normalize_alignments(spark, root)
+    target = os.path.join(scratch, "reads")
+    write_track(reads, target)
+    assert os.path.isdir(os.path.join(target, "_sequence_dictionary"))
+    assert read_track(spark, target, S.ALIGNMENT).count() == reads.count()
+    stored = sorted(tuple(r) for r in dictionary_of(spark, target).collect())
+    assert stored == sorted(tuple(r) for r in sequence_dictionary(reads).collect())
+    region = jobs.track_region_features(spark, target, "Alignment", "chrM", 2000, 9000)
+    direct = jobs.alignment_region_features(spark, root)
+    assert sorted(tuple(r) for r in region.collect()) == sorted(tuple(r) for r in direct.collect())
