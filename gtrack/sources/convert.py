@@ -41,6 +41,22 @@ def parse_lines(lines: DataFrame, kind: str, fragment_length: int = DEFAULT_FRAG
     raise ValueError(f"unknown track kind {kind!r}")
 
 
+def read_sam(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Canonical alignment rows of the SAM files at ``path``; malformed records are left out."""
+    return parse_sam(read_lines(spark, path))[0]
+
+
+def read_vcf(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Canonical variant rows (one per alternate allele) of the VCF files at ``path``."""
+    return parse_vcf(read_lines(spark, path))[0]
+
+
+def read_fasta(spark: SparkSession, path: str | list[str],
+               fragment_length: int = DEFAULT_FRAGMENT_LENGTH) -> DataFrame:
+    """Canonical reference fragments of the FASTA files at ``path``."""
+    return fasta_fragments(read_lines(spark, path), fragment_length)
+
+
 def quarantine_path(target: str) -> str:
     return target.rstrip("/") + "_quarantine"
 

@@ -121,3 +121,15 @@ def test_unpaired_read_without_group(spark):
     reads = _alignments(spark, [{"read_name": "u", "contig": "chr1", "start": 5, "end": 10, "flag": 0}])
     row = FE.alignment_features(reads, D.sequence_dictionary(reads)).collect()[0]
     assert row.mate_start is None and row.rg is None and row.mate_ref_index == -1 and row.ref_index == 0
+
+
+def test_features_for_regions_equal_single_region_queries(spark, overlap_rows):
+    regions = spark.createDataFrame(
+        [(1, "chr1", 100, 200), (2, "chr1", 100, 100), (3, "chr9", 0, 10)], "region_id long, contig string, start long, end long"
+    )
+    dictionary = D.sequence_dictionary(overlap_rows)
+    got = FE.features_for_regions(overlap_rows, "Alignment", regions, bin_width=16, dictionary=dictionary)
+    by_region = {}
+    for r in got.collect():
+        by_region.setdefault(r.region_id, set()).add(r.name)
+    assert by_region == {1: {"crosses_left", "equal", "contains", "last_base"}, 2: {"crosses_left", "contains"}}

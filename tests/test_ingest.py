@@ -127,3 +127,21 @@ def test_written_alignment_track_carries_its_dictionary(spark, scratch, data_dir
     region = jobs.track_region_features(spark, target, "Alignment", "chrM", 2000, 9000)
     direct = jobs.alignment_region_features(spark, root)
     assert sorted(tuple(r) for r in region.collect()) == sorted(tuple(r) for r in direct.collect())
+
+
+def test_file_readers(spark, scratch):
+    from gtrack.sources.convert import read_fasta, read_sam, read_vcf
+
+    # Made-up files in the three text formats.
+    paths = {}
+    for name, text in {
+        "a.sam": "@SQ\tSN:c1\tLN:50\nr1\t0\tc1\t5\t60\t4M\t*\t0\t0\tACGT\tIIII\n",
+        "b.vcf": "##fileformat=VCFv4.2\nc1\t7\t.\tG\tC,T\t.\t.\t.\n",
+        "c.fasta": ">c1 test\nACGTA\nCGT\n",
+    }.items():
+        paths[name] = os.path.join(scratch, name)
+        with open(paths[name], "w") as fh:
+            fh.write(text)
+    assert [(r.read_name, r.start, r.end, r.contig_length) for r in read_sam(spark, paths["a.sam"]).collect()] == [("r1", 4, 8, 50)]
+    assert sorted(r.alt_allele for r in read_vcf(spark, paths["b.vcf"]).collect()) == ["C", "T"]
+    assert [(r.fragment_number, r.sequence) for r in read_fasta(spark, paths["c.fasta"], 5).orderBy("fragment_number").collect()] == [(0, "ACGTA"), (1, "CGT")]
