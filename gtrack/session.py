@@ -2,7 +2,9 @@
 
 Adaptive execution re-plans joins at run time (broadcasting a side only after
 its real size is measured), coalesces small shuffle partitions and splits
-skewed ones. Timestamps are UTC. The web UI is off.
+skewed ones. Streaming state (one flag per request id for retry
+suppression) lives in the RocksDB state store, on executor disk rather than
+in the JVM heap. Timestamps are UTC. The web UI is off.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
