@@ -283,8 +283,28 @@ class ByteRange(InputPartition):
     first_offset: int
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _filesystem(path: str):
+    """``(filesystem, path inside it, scheme and authority prefix)`` for a local path or storage URI.
+
+    Uses Arrow's filesystems, so the same reader opens local files, HDFS and
+    object stores with random-access reads.
+    """
+    import pyarrow.fs as pafs
+
+    uri = path
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    fs, inner = pafs.FileSystem.from_uri(uri)
+    prefix = uri[: len(uri) - len(inner)] if uri.endswith(inner) else ""
+    if isinstance(fs, pafs.LocalFileSystem):
+        prefix = ""
+    return fs, inner, prefix
+
+
+def _open(path: str):
+    """``(random-access file, size)`` of ``path``."""
+    fs, inner, _ = _filesystem(path)
+    return fs.open_input_file(inner), fs.get_file_info(inner).size
 
 
 class BamReader(DataSourceReader):
@@ -294,20 +314,16 @@ class BamReader(DataSourceReader):
         self.batch_rows = int(options.get("batchRows", 4096))
 
     def partitions(self):
-        import os
-
         parts = []
         for path in self.paths:
-            size = os.path.getsize(_local(path))
-            with open(_local(path), "rb") as fh:
+            fh, size = _open(path)
+            with fh:
                 header = read_header(fh)
             for start in range(0, size, self.split):
                 parts.append(ByteRange(path, start, min(size, start + self.split), *header.first_record))
         return parts
 
     def read(self, partition: ByteRange):
-        import os
-
         import pyarrow as pa
 
         arrow_schema = pa.schema(
@@ -318,9 +334,8 @@ class BamReader(DataSourceReader):
                 ("qual", pa.string()), ("read_group", pa.string()), ("contig_length", pa.int64()),
             ]
         )
-        path = _local(partition.path)
-        size = os.path.getsize(path)
-        with open(path, "rb") as fh:
+        fh, size = _open(partition.path)
+        with fh:
             header = read_header(fh)
             n_ref = len(header.names)
             if partition.first_block >= partition.end:
@@ -402,19 +417,19 @@ class BamDataSource(DataSource):
 
 
 def read_bam(spark: SparkSession, path: str | list[str], split_size: int = DEFAULT_SPLIT) -> DataFrame:
-    """Canonical alignment rows of one or more BAM files (paths or folders of ``.bam`` files)."""
-    import glob
-    import os
+    """Canonical alignment rows of one or more BAM files (paths or folders of ``.bam`` files, any filesystem)."""
+    import pyarrow.fs as pafs
 
     paths = [path] if isinstance(path, str) else list(path)
     files = []
     for p in paths:
-        local = _local(p)
-        if os.path.isdir(local):
-            files.extend(sorted(f for f in glob.glob(os.path.join(local, "**", "*"), recursive=True)
-                                if f.lower().endswith(".bam")))
+        fs, inner, prefix = _filesystem(p)
+        if fs.get_file_info(inner).type == pafs.FileType.Directory:
+            found = fs.get_file_info(pafs.FileSelector(inner, recursive=True))
+            files.extend(sorted(prefix + f.path for f in found
+                                if f.type == pafs.FileType.File and f.path.lower().endswith(".bam")))
         else:
-            files.append(local)
+            files.append(p)
     spark.dataSource.register(BamDataSource)
     return (
         spark.read.format("bam").option("paths", "\n".join(files)).option("splitSize", str(split_size)).load()
