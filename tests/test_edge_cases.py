@@ -1,7 +1,6 @@
 """Hand-written rows for the overlap rule, ordering, fragments and read fields."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from gtrack import schemas as S
 from gtrack.functions.quality import decode_qualities_expr, decode_qualities_native
