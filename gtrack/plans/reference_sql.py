@@ -462,11 +462,11 @@ sq AS (
       AS contig_length
   FROM l2 WHERE starts_with(line, '@SQ'))"""
 
-INT_FIELD = "(regexp_full_match(f[{i}], '-?[0-9]+') AND TRY_CAST(f[{i}] AS BIGINT) IS NOT NULL)"
+INT_FIELD = "(regexp_full_match(f[{i}], '-?[0-9]+') AND TRY_CAST(f[{i}] AS {t}) IS NOT NULL)"
 
 CONVERT_SAM_SQL = _with(SAM_LINES_CTE) + f""",
 rec AS (SELECT file_path, string_split(line, chr(9)) AS f FROM l2 WHERE NOT starts_with(line, '@')),
-ok AS (SELECT * FROM rec WHERE len(f) >= 11 AND {' AND '.join(INT_FIELD.format(i=i) for i in (2, 4, 5, 8, 9))}),
+ok AS (SELECT * FROM rec WHERE len(f) >= 11 AND {' AND '.join(INT_FIELD.format(i=i, t=t) for i, t in ((2, 'INTEGER'), (4, 'BIGINT'), (5, 'INTEGER'), (8, 'BIGINT'), (9, 'BIGINT')))}),
 parsed AS (
   SELECT file_path, f[1] AS read_name, CAST(f[2] AS INTEGER) AS flag, NULLIF(f[3], '*') AS contig,
     CASE WHEN CAST(f[4] AS BIGINT) <> 0 AND f[3] <> '*' THEN CAST(f[4] AS BIGINT) - 1 END AS start,

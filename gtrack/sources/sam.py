@@ -84,8 +84,9 @@ def parse_sam(lines: DataFrame, keep_file: bool = False) -> tuple[DataFrame, Dat
         return F.get(F.col("f"), i)
 
     numeric_ok = F.lit(True)
-    for i in (1, 3, 4, 7, 8):
-        numeric_ok = numeric_ok & field(i).rlike(INTEGER) & field(i).try_cast("long").isNotNull()
+    # FLAG and MAPQ become 32-bit columns, POS, PNEXT and TLEN 64-bit ones.
+    for i, kind in ((1, "int"), (3, "long"), (4, "int"), (7, "long"), (8, "long")):
+        numeric_ok = numeric_ok & field(i).rlike(INTEGER) & field(i).try_cast(kind).isNotNull()
     well_formed = (F.size("f") >= 11) & F.coalesce(numeric_ok, F.lit(False))
     reason = F.when(F.size("f") < 11, F.lit("fewer_than_11_fields")).otherwise(F.lit("non_integer_field"))
     quarantine = tagged.where(~well_formed).select("file_path", "line_no", "line", reason.alias("reason"))

@@ -28,13 +28,14 @@ def test_sam_records_and_placeholders(spark):
         "r3 99 chr1 5 60 4M = 9 10 ACGT IIII",
         "r4\t0\tchr1\tx\t60\t4M\t*\t0\t0\tACGT\tIIII",
         "",
+        "r5\t99999999999\tchr1\t5\t60\t4M\t*\t0\t0\tACGT\tIIII",
     ])
     rows, quarantine = parse_sam(lines)
     got = {r.read_name: r for r in rows.collect()}
     r1, r2 = got["r1"], got["r2"]
     assert (r1.start, r1.end, r1.mate_contig, r1.mate_start, r1.read_group, r1.contig_length) == (100, 138, "chr1", 300, "g1", 5000)
     assert (r2.contig, r2.start, r2.end, r2.cigar, r2.qual, r2.mapq, r2.sequence) == (None,) * 7
-    assert sorted(r.line_no for r in quarantine.collect()) == [5, 6]
+    assert sorted(r.line_no for r in quarantine.collect()) == [5, 6, 8]
 
 
 def test_vcf_alleles(spark):
