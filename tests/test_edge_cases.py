@@ -132,3 +132,17 @@ def test_features_for_regions_equal_single_region_queries(spark, overlap_rows):
     for r in got.collect():
         by_region.setdefault(r.region_id, set()).add(r.name)
     assert by_region == {1: {"crosses_left", "equal", "contains", "last_base"}, 2: {"crosses_left", "contains"}}
+
+
+def test_region_documents_include_empty_regions(spark, overlap_rows):
+    import json
+
+    from gtrack.operators.requests import region_documents
+
+    regions = spark.createDataFrame(
+        [(1, "chr1", 100, 200), (2, "chr5", 0, 10)], "region_id long, contig string, start long, end long"
+    )
+    docs = {r.region_id: r for r in region_documents(overlap_rows, "Alignment", regions).collect()}
+    assert [f["start"] for f in json.loads(docs[1].document)["features"]] == [9, 95, 100, 199]
+    assert docs[1].feature_count == 4
+    assert json.loads(docs[2].document) == {"features": []} and docs[2].feature_count == 0
