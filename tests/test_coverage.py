@@ -53,3 +53,13 @@ def test_coverage_bins_clip_to_contig(spark):
     bins = {(r.bin): (r.covered_bases, r.bin_end) for r in CO.coverage_bins(reads, sequence_dictionary(reads)).collect()}
     assert bins[0] == (1000, 1000) and bins[1] == (500, 2000) and bins[2] == (0, 3000)
     assert bins[4] == (100, 5000) and len(bins) == 5
+
+
+def test_one_island_chained_across_every_task(spark):
+    # Each read overlaps the next: one island whatever the partitioning.
+    rows = [("c1", 10 * i, 10 * i + 15, 0) for i in range(400)] + [("c1", 10 * i, 10 * i + 15, 0) for i in range(0, 400, 7)]
+    rows += [("c1", 5000, 5001, 0), ("c1", 5001, 5002, 0)]  # touching reads merge too
+    reads = _reads(spark, rows)
+    for parts in (3, 16, 64):
+        got = sorted(tuple(r) for r in CO.coverage_islands(reads, partitions=parts).collect())
+        assert got == [("c1", 0, 4005, 458), ("c1", 5000, 5002, 2)], parts
