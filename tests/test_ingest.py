@@ -146,3 +146,38 @@ def test_file_readers(spark, scratch):
     assert [(r.read_name, r.start, r.end, r.contig_length) for r in read_sam(spark, paths["a.sam"]).collect()] == [("r1", 4, 8, 50)]
     assert sorted(r.alt_allele for r in read_vcf(spark, paths["b.vcf"]).collect()) == ["C", "T"]
     assert [(r.fragment_number, r.sequence) for r in read_fasta(spark, paths["c.fasta"], 5).orderBy("fragment_number").collect()] == [(0, "ACGTA"), (1, "CGT")]
+
+
+def test_reader_fails_on_a_missing_required_column(spark, scratch):
+    from gtrack.sources.tracks import MissingColumnsError, read_stored
+
+    path = os.path.join(scratch, "partial")
+    spark.createDataFrame([("c1", 0, 5, "A")], "contigName string, start long, end long, referenceAllele string") \
+        .write.parquet(path)
+    with pytest.raises(MissingColumnsError):
+        read_stored(spark, path, S.VARIANTS)
+
+
+def test_sam_records_read_back_as_the_same_rows(spark, data_dir):
+    from gtrack.functions.cigar import reference_span
+    from gtrack.operators.dictionaries import sequence_dictionary
+    from gtrack.operators.reads import sam_records
+    from gtrack.plans import jobs
+
+    rows = jobs.normalize_alignments(spark, os.path.join(data_dir, "sf0.001"))
+    dictionary = sequence_dictionary(rows)
+    # SAM carries no end and one length per contig: keep rows whose end follows from the CIGAR and whose
+    # length is the dictionary's.
+    lengths = dictionary.select(F.col("contig").alias("d_contig"), F.col("contig_length").alias("d_len"))
+    kept = rows.join(lengths, rows["contig"].eqNullSafe(lengths["d_contig"]), "left").where(
+        F.col("contig_length").eqNullSafe(F.col("d_len"))
+        & (F.col("end").isNull() | (F.col("end") == F.col("start") + reference_span("cigar")))
+    ).select(*rows.columns)
+    header = dictionary.select(F.lit("x.sam").alias("file_path"), F.col("ref_index").cast("long").alias("line_no"),
+                               F.concat(F.lit("@SQ\tSN:"), "contig", F.lit("\tLN:"), F.col("contig_length").cast("string")).alias("line"))
+    body = sam_records(kept).select(F.lit("x.sam").alias("file_path"),
+                                    (F.monotonically_increasing_id() + 1_000_000).alias("line_no"), "line")
+    back, quarantine = parse_sam(header.unionByName(body))
+    expected = kept.withColumn("insert_size", F.coalesce("insert_size", F.lit(0)).cast("long"))
+    assert quarantine.count() == 0
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
