@@ -2,8 +2,8 @@
 
 Jobs that must write intermediate tables, or cut a long lineage, use the
 folder the cluster names in ``spark.checkpoint.dir``. It is read from the
-session; only when it is unset (a local session) is a private temporary
-folder created and registered instead.
+session; only a local session without one gets a private temporary folder,
+and a cluster session without one is an error.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rsplit("/", 1)[0]
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder every executor can reach; a machine-local folder would be lost"
+            )
+        # A single-machine session: a private temporary folder is visible to every task.
         configured = tempfile.mkdtemp(prefix="gtrack-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
