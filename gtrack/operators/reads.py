@@ -125,12 +125,12 @@ def mate_pair_consistency(alignments: DataFrame) -> DataFrame:
     points at the other and that the template lengths cancel.
     """
     f = F.col("flag")
-    # One shuffle by name serves both the exact de-duplication and the per-name grouping.
-    rows = (
-        alignments.where(FL.lacks_bits(f, FL.SECONDARY | FL.SUPPLEMENTARY) & FL.has_bits(f, FL.PAIRED))
-        .repartition("read_name")
-        .distinct()
-    )
+    # De-duplicate on the whole row (hashed on every column, repeats folded per
+    # task), then group by name with partial aggregation: a name shared by a
+    # large share of the rows, or a null name, never lands whole on one task.
+    rows = alignments.where(
+        FL.lacks_bits(f, FL.SECONDARY | FL.SUPPLEMENTARY) & FL.has_bits(f, FL.PAIRED)
+    ).distinct()
     mate = F.struct("contig", "start", "mate_contig", "mate_start", "insert_size")
     first = FL.has_bits(f, FL.FIRST_OF_PAIR)
     second = FL.has_bits(f, FL.SECOND_OF_PAIR)
