@@ -1,9 +1,9 @@
 """Scaffold links: contigs joined by read pairs whose mates map to different contigs.
 
 Edge weights come from a distinct count of read names per contig pair (a
-shuffle on the pair, with partial aggregation). Components are found by
-iterated minimum-label propagation over the edge table; the vertex set is
-the reference's contigs, and each round cuts its lineage with a checkpoint.
+shuffle on the pair, with partial aggregation). Components come from star
+contraction over the edge table, in rounds that grow with the logarithm of the
+longest chain.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gtrack.functions import flags as FL
+from gtrack.plans.components import connected_components
 from gtrack.plans.workspace import cut_lineage
 
 
@@ -30,29 +31,6 @@ def link_edges(alignments: DataFrame, min_links: int = 3) -> DataFrame:
     return named.groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight")).where(F.col("weight") >= min_links)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``vertex, component``: the smallest vertex name reachable from each vertex."""
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    both = cut_lineage(both)
-    labels = cut_lineage(both.select(F.col("src").alias("vertex")).distinct().withColumn("component", F.col("vertex")))
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["src"] == labels["vertex"]).select(
-            F.col("dst").alias("vertex"), F.col("component").alias("offer")
-        )
-        updated = labels.join(offered.groupBy("vertex").agg(F.min("offer").alias("offer")), "vertex", "left").select(
-            "vertex", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    return labels
-
-
 def scaffold_link_components(alignments: DataFrame, min_links: int = 3) -> DataFrame:
     """``contig, component, links``: each linked contig, its component's smallest name and its edge count."""
     edges = cut_lineage(link_edges(alignments, min_links))

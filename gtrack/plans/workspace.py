@@ -51,6 +51,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a scratch table in the shared folder and read it back.
+
+    Unlike a checkpoint, a written table has a known size, so the planner
+    broadcasts it in later joins only when it is small enough. The files go
+    when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    fs, hpath = _fs(spark, path)
+    fs.deleteOnExit(hpath)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -79,13 +94,6 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not move {staged} to {target}")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def staging_path(target: str) -> str:
     """Sibling of ``target`` used while writing it."""
     base = target.rstrip("/")

@@ -4,7 +4,7 @@ Adaptive execution re-plans joins at run time (broadcasting a side only after
 its real size is measured), coalesces small shuffle partitions and splits
 skewed ones. Streaming state (one flag per request id for retry
 suppression) lives in the RocksDB state store, on executor disk rather than
-in the JVM heap. Timestamps are UTC. The web UI is off.
+in the JVM heap. Checkpoints nobody refers to any more are removed. Timestamps are UTC. The web UI is off.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

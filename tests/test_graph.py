@@ -2,6 +2,7 @@
 
 from gtrack import schemas as S
 from gtrack.operators.graph import scaffold_link_components
+from gtrack.plans.components import connected_components
 
 
 def test_components_and_degrees(spark):
@@ -16,3 +17,15 @@ def test_components_and_degrees(spark):
             rows.append(tuple(d[k] for k in names))  # a repeated record links once
     got = {r.contig: (r.component, r.links) for r in scaffold_link_components(spark.createDataFrame(rows, S.ALIGNMENTS)).collect()}
     assert got == {"a": ("a", 1), "b": ("a", 2), "c": ("a", 1), "d": ("d", 1), "e": ("d", 1), "g": ("g", 1), "h": ("g", 1)}
+
+
+def test_a_long_chain_is_one_component(spark):
+    names = [f"c{i:04d}" for i in range(151)]
+    order = names[::2] + names[1::2][::-1]
+    edges = spark.createDataFrame([*zip(order, order[1:]), ("x", "y"), ("y", "x"), ("z", "z"), ("q", None)], "a string, b string")
+    got = {r.vertex: r.component for r in connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(names, "c0000"), "x": "x", "y": "x"}
+
+
+def test_no_edges_give_no_components(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
