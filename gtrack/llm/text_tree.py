@@ -16,77 +16,86 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Cuts after punctuation and the space behind it, and loses no character.
-_PARAGRAPH_END = r"(?<=[.,;:!?|]\s)"
+#: A paragraph ends behind punctuation and white space, where a control character marks the cut.
+_PARAGRAPH_END, _CUT = r"[.,;:!?|][^\S\n]", "\x1f"
 
 
 def _section(line: Column) -> Column:
-    digests = F.transform(F.split(line, _PARAGRAPH_END), lambda p: F.right(F.concat(F.lit("0000000"), F.hex(F.xxhash64(p))), F.lit(8)))
+    digests = F.transform(F.split(line, _CUT), lambda p: F.substring(F.concat(F.lit("0000000"), F.hex(F.xxhash64(p))), -8, 8))
     return F.concat_ws(",", digests)
 
 
-def fingerprint(text: Column) -> Column:
-    """Fingerprint of a text; a null one counts as empty.
+def with_fingerprints(texts: DataFrame, **columns: str) -> DataFrame:
+    """``texts`` with a fingerprint, under each keyword's name, of the text column it gives; a null text counts as empty.
 
     The root also covers the text's length and its 64-bit hash, so two texts
     whose short paragraph digests happen to agree still differ in it.
     """
-    whole = F.coalesce(text, F.lit(""))
-    tree = F.concat_ws(";", F.transform(F.split(whole, "\n"), _section))
-    root = F.left(F.sha2(F.concat_ws(":", F.length(whole), F.xxhash64(whole), tree), 256), F.lit(32))
-    return F.concat_ws(":", root, tree)
+    trees = {}
+    for name, column in columns.items():
+        whole = F.coalesce(column, F.lit(""))
+        marked = F.regexp_replace(whole, _PARAGRAPH_END, f"$0{_CUT}")
+        trees[f"_{name}_tree"] = F.concat_ws(";", F.transform(F.split(marked, "\n"), _section))
+        trees[f"_{name}_whole"] = F.concat_ws(":", F.length(whole), F.xxhash64(whole))
+    # The trees are columns of their own, so that root and fingerprint share one evaluation.
+    grown = texts.withColumns(trees)
+    return grown.withColumns({
+        name: F.concat_ws(":", F.substring(F.sha2(F.concat_ws(":", f"_{name}_whole", f"_{name}_tree"), 256), 1, 32), f"_{name}_tree")
+        for name in columns
+    }).drop(*trees)
 
 
-def root(print_: Column) -> Column:
-    return F.left(print_, F.lit(32))
+def root(fingerprint: Column) -> Column:
+    return F.substring(fingerprint, 1, 32)
 
 
-def _paragraphs(print_: Column) -> Column:
-    return F.array_distinct(F.split(F.substr(print_, F.lit(34)), "[,;]"))
+def _sections(fingerprint: Column) -> Column:
+    return F.split(F.substr(fingerprint, F.lit(34)), ";")
+
+
+def _paragraphs(fingerprint: Column) -> Column:
+    return F.array_distinct(F.split(F.translate(F.substr(fingerprint, F.lit(34)), ";", ","), ","))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of different paragraphs that two fingerprints have in common, from 0 to 1; 1 for equal roots."""
     left, right = _paragraphs(a), _paragraphs(b)
-    common = F.size(F.array_intersect(left, right))
-    return F.when(root(a) == root(b), 1.0).otherwise(2.0 * common / (F.size(left) + F.size(right)))
+    shared = 2.0 * F.size(F.array_intersect(left, right)) / (F.size(left) + F.size(right))
+    return F.when(root(a) == root(b), 1.0).otherwise(shared)
 
 
-def edited_paragraphs(before: Column, after: Column) -> Column:
-    """``section:paragraph`` places, from 0, of the paragraphs of ``after`` that an edit of ``before`` changed or added.
+def edited_paragraphs(versions: DataFrame) -> DataFrame:
+    """``doc_id, section, paragraph``: places, from 0, of the paragraphs that an edit changed or added.
 
-    Sections whose digest list occurs in ``before`` are skipped without a look inside.
+    ``versions`` has ``doc_id, before, after``, one row per document. Equal
+    roots end the search at once, and sections found unchanged in the old
+    version are not searched.
     """
-    old_sections, old = F.split(F.substr(before, F.lit(34)), ";"), _paragraphs(before)
-
-    def changed(section: Column, at: Column) -> Column:
-        places = F.transform(F.split(section, ","), lambda p, i: F.when(~F.array_contains(old, p), F.concat_ws(":", at, i)))
-        return F.when(F.array_contains(old_sections, section), F.array().cast("array<string>")).otherwise(
-            F.filter(places, lambda p: p.isNotNull())
-        )
-
-    none = F.array().cast("array<string>")
-    return F.when(root(before) == root(after), none).otherwise(
-        F.flatten(F.transform(F.split(F.substr(after, F.lit(34)), ";"), changed))
+    changed = versions.where(root(F.col("before")) != root(F.col("after")))
+    old_sections = changed.select("doc_id", F.explode(_sections(F.col("before"))).alias("digests"))
+    old = changed.select("doc_id", F.explode(_paragraphs(F.col("before"))).alias("digest"))
+    sections = changed.select("doc_id", F.posexplode(_sections(F.col("after"))).alias("section", "digests"))
+    paragraphs = sections.join(old_sections, ["doc_id", "digests"], "left_anti").select(
+        "doc_id", "section", F.posexplode(F.split("digests", ",")).alias("paragraph", "digest")
     )
+    return paragraphs.join(old, ["doc_id", "digest"], "left_anti").select("doc_id", "section", "paragraph")
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id, text, edited, next_text``) by fingerprint, with each text's likeness to its edited version and to the next one.
 
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next`` and ``edited_at``, the places of the edited
-    paragraphs. Null texts count as empty. Every row gives one result.
+    near_edited, near_next``. Null texts count as empty. Every row gives one
+    result.
     """
-    texts = docs.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited", "next_text")])
-    prints = texts.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        fingerprint(F.col("next_text")).alias("_next"),
+    prints = with_fingerprints(
+        docs.select("doc_id", "text", "edited", "next_text"), fingerprint="text", edited_fingerprint="edited", next_print="next_text"
+    ).select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "next_print",
     )
-    mine, edited, following = F.col("fingerprint"), F.col("edited_fingerprint"), F.col("_next")
     return prints.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(mine, edited).alias("near_edited"), likeness(mine, following).alias("near_next"),
-        edited_paragraphs(mine, edited).alias("edited_at"),
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_print")).alias("near_next"),
     )

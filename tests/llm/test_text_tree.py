@@ -2,18 +2,19 @@
 
 from pyspark.sql import functions as F
 
-from gtrack.llm.text_tree import compare_versions, edited_paragraphs, fingerprint, likeness
+from gtrack.llm.text_tree import compare_versions, edited_paragraphs, likeness, with_fingerprints
 
 TEXT = "First part, second part. Third part.\nA new line; with more. And more still.\nThe end."
 
 
 def test_edits_are_located(spark):
     versions = [TEXT, TEXT.replace("with", "WITH"), TEXT + "\nAdded.", TEXT.replace(" ", "  ", 1), "The end.\n" + TEXT, "", None]
-    rows = spark.createDataFrame([(i, TEXT, v) for i, v in enumerate(versions)], "id int, a string, b string")
-    prints = rows.select("id", fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
-    got = prints.select("*", likeness(F.col("a"), F.col("b")).alias("near"), edited_paragraphs(F.col("a"), F.col("b")).alias("at")).orderBy("id").collect()
-    assert [r.at for r in got] == [[], ["1:1"], ["3:0"], ["0:0"], [], ["0:0"], ["0:0"]]
-    assert [r.a == r.b for r in got] == [True] + [False] * 6 and got[5].b == got[6].b
+    rows = spark.createDataFrame([(i, TEXT, v) for i, v in enumerate(versions)], "doc_id int, old string, new string")
+    prints = with_fingerprints(rows, before="old", after="new")
+    edits = sorted(map(tuple, edited_paragraphs(prints).collect()))
+    assert edits == [(1, 1, 1), (2, 3, 0), (3, 0, 0), (5, 0, 0), (6, 0, 0)]
+    got = prints.select("*", likeness(F.col("before"), F.col("after")).alias("near")).orderBy("doc_id").collect()
+    assert [r.before == r.after for r in got] == [True] + [False] * 6 and got[5].after == got[6].after
     assert got[0].near == 1 and 0.8 < got[1].near < 1 and got[5].near == 0
 
 
