@@ -4,14 +4,14 @@ BAM is a chain of BGZF blocks (independently deflated pieces of at most
 64 KiB) holding a binary header and then length-prefixed records; records
 cross block boundaries freely. The reader is a Python data source:
 
-* planning reads each file's header once and cuts the compressed file into
-  byte ranges of ``splitSize`` bytes, one input partition each;
+* planning cuts the compressed file into byte ranges of ``splitSize`` bytes,
+  one input partition each, from the file size alone;
 * a task owns the records that *start* in a block whose compressed offset
   lies in its range. It finds the first block at or after its range start,
-  finds the first record boundary in the decompressed data by checking that
+  searches its whole range for the first record boundary, a place from which
   several consecutive records parse consistently, and decodes records until
-  one starts in a block at or past its range end (reading on past the end to
-  finish the last record).
+  one starts in a block at or past its range end. It reads on past the end as
+  far as the last record, or the check of a boundary, needs.
 
 So every record is produced exactly once whatever the split size. Rows are
 yielded as Arrow record batches.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from bisect import bisect_right
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,8 @@ BASES = "=ACMGRSVTWYHKDBN"
 CIGAR_OPS = "MIDNSHP=X"
 _REF_CONSUMING = {0, 2, 3, 7, 8}
 DEFAULT_SPLIT = 32 * 1024 * 1024
-_MAX_RECORD = 1 << 26
+_LETTERS = bytes.maketrans(b"0123456789abcdef", BASES.encode())
+_PHRED33 = bytes(min(255, q + 33) for q in range(256))
 
 
 def _block_at(data: bytes, at: int):
@@ -180,42 +182,77 @@ def read_header(fh) -> Header:
     return Header(names, lengths, (block_at, pos - block_pos))
 
 
-def _plausible(data: bytes, at: int, n_ref: int) -> int | None:
-    """Length of a record that plausibly starts at ``at``, or None."""
-    if at + 36 > len(data):
+class _Unpacked:
+    """Decompressed data of one file from a block on, loaded as far as it is asked for."""
+
+    def __init__(self, reader: _BlockReader):
+        self.reader, self.data, self.exhausted = reader, bytearray(), False
+        self.blocks, self.places = [], []  # compressed offset of each block, and where its bytes start in data
+
+    def holds(self, size: int) -> bool:
+        """Load blocks until ``data`` has ``size`` bytes; False if the file ends before."""
+        while len(self.data) < size and not self.exhausted:
+            block = self.reader.next_block()
+            if block is None:
+                self.exhausted = True
+            elif block[1]:
+                self.blocks.append(block[0])
+                self.places.append(len(self.data))
+                self.data += block[1]
+        return len(self.data) >= size
+
+    def owner(self, at: int) -> int:
+        """Compressed offset of the block that byte ``at`` lies in."""
+        return self.blocks[bisect_right(self.places, at) - 1]
+
+    def drop(self, upto: int) -> int:
+        """Forget the blocks before the one that ``upto`` lies in; returns how many bytes went."""
+        block = bisect_right(self.places, upto) - 1
+        cut = self.places[block]
+        del self.data[:cut], self.blocks[:block]
+        self.places = [place - cut for place in self.places[block:]]
+        return cut
+
+
+def _record_size(unpacked: _Unpacked, at: int, lengths: list[int]) -> int | None:
+    """Size of a record that plausibly starts at ``at``, or None."""
+    if not unpacked.holds(at + 36):
         return None
     block_size, ref_id, pos, l_name, _mapq, _bin, n_cigar, _flag, l_seq, next_ref, next_pos = struct.unpack_from(
-        "<iiiBBHHHiii", data, at
+        "<iiiBBHHHiii", unpacked.data, at
     )
-    if not (32 <= block_size < _MAX_RECORD) or not (-1 <= ref_id < n_ref) or not (-1 <= next_ref < n_ref):
+    if not (-1 <= ref_id < len(lengths)) or not (-1 <= next_ref < len(lengths)) or l_name < 1 or l_seq < 0:
         return None
-    if pos < -1 or next_pos < -1 or l_name < 1 or l_seq < 0:
+    if not -1 <= pos <= (lengths[ref_id] if ref_id >= 0 else pos) or not -1 <= next_pos <= (lengths[next_ref] if next_ref >= 0 else next_pos):
         return None
-    fixed = 32 + l_name + 4 * n_cigar + (l_seq + 1) // 2 + l_seq
-    if fixed > block_size:
+    if 32 + l_name + 4 * n_cigar + (l_seq + 1) // 2 + l_seq > block_size:
+        return None
+    ops_at = at + 36 + l_name
+    if not unpacked.holds(ops_at + 4 * n_cigar):
+        return None
+    name = unpacked.data[at + 36:ops_at]
+    if name[-1] != 0 or any(c < 33 or c > 126 for c in name[:-1]):
+        return None
+    if any(op & 15 >= len(CIGAR_OPS) for op in struct.unpack_from(f"<{n_cigar}I", unpacked.data, ops_at)):
         return None
-    name_at = at + 36
-    if name_at + l_name <= len(data):
-        name = data[name_at:name_at + l_name]
-        if name[-1] != 0 or any(c < 33 or c > 126 for c in name[:-1]):
-            return None
     return block_size + 4
 
 
-def first_record(data: bytes, n_ref: int, checks: int = 4) -> int | None:
-    """Offset of the first position in ``data`` where ``checks`` consecutive records parse."""
-    for at in range(0, max(0, len(data) - 36)):
-        cur, ok = at, 0
-        while ok < checks:
-            size = _plausible(data, cur, n_ref)
-            if size is None:
+def first_record(unpacked: _Unpacked, end: int, lengths: list[int], checks: int = 4) -> int | None:
+    """First place, in a block before compressed offset ``end``, from which ``checks`` records parse or the file ends."""
+    at = 0
+    while unpacked.holds(at + 1) and unpacked.owner(at) < end:
+        cur = at
+        for _ in range(checks):
+            size = _record_size(unpacked, cur, lengths)
+            if size is None or not unpacked.holds(cur + size):
                 break
-            ok += 1
             cur += size
-            if cur + 36 > len(data):
-                ok = checks  # ran off the available data after consistent records
-        if ok >= checks:
+            if not unpacked.holds(cur + 1):
+                return at
+        else:
             return at
+        at += 1
     return None
 
 
@@ -230,7 +267,8 @@ def _tag_value(data: bytes, i: int, typ: str):
     if typ == "B":
         sub = chr(data[i])
         count = struct.unpack_from("<i", data, i + 1)[0]
-        return None, i + 5 + count * fixed[sub]
+        values = struct.unpack_from(f"<{count}I", data, i + 5) if sub == "I" else None
+        return values, i + 5 + count * fixed[sub]
     raise ValueError(f"unknown tag type {typ!r}")
 
 
@@ -254,19 +292,15 @@ def decode_record(data: bytes, at: int, names: list[str], lengths: list[int]) ->
         value, i = _tag_value(data, i + 3, typ)
         if tag == "RG" and typ == "Z":
             read_group = value
+        elif tag == "CG" and value and n_cigar == 2 and ops[0] == l_seq << 4 | CIGAR_OPS.index("S"):
+            ops = value  # more operations than the record's own field can count
     contig = names[ref_id] if ref_id >= 0 else None
     start = pos if pos >= 0 and contig is not None else None
     cigar = "".join(f"{op >> 4}{CIGAR_OPS[op & 15]}" for op in ops) if n_cigar else None
     span = sum(op >> 4 for op in ops if (op & 15) in _REF_CONSUMING)
     end = start + span if start is not None and cigar is not None else None
-    seq = None
-    if l_seq:
-        chars = []
-        for b in packed:
-            chars.append(BASES[b >> 4])
-            chars.append(BASES[b & 15])
-        seq = "".join(chars[:l_seq])
-    qual = None if not l_seq or quals[0] == 0xFF else "".join(chr(q + 33) for q in quals)
+    seq = packed.hex().encode().translate(_LETTERS)[:l_seq].decode() if l_seq else None
+    qual = None if not l_seq or quals[0] == 0xFF else quals.translate(_PHRED33).decode("latin-1")
     return (
         read_name, flag, contig, start, end, None if mapq == 255 else mapq, cigar,
         names[next_ref] if next_ref >= 0 else None, next_pos if next_pos >= 0 else None, tlen,
@@ -279,8 +313,6 @@ class ByteRange(InputPartition):
     path: str
     start: int
     end: int
-    first_block: int
-    first_offset: int
 
 
 def _filesystem(path: str):
@@ -317,10 +349,9 @@ class BamReader(DataSourceReader):
         parts = []
         for path in self.paths:
             fh, size = _open(path)
-            with fh:
-                header = read_header(fh)
+            fh.close()
             for start in range(0, size, self.split):
-                parts.append(ByteRange(path, start, min(size, start + self.split), *header.first_record))
+                parts.append(ByteRange(path, start, min(size, start + self.split)))
         return parts
 
     def read(self, partition: ByteRange):
@@ -337,67 +368,28 @@ class BamReader(DataSourceReader):
         fh, size = _open(partition.path)
         with fh:
             header = read_header(fh)
-            n_ref = len(header.names)
-            if partition.first_block >= partition.end:
+            first_block, skip = header.first_record
+            if first_block < partition.start:
+                first_block, skip = find_block(fh, partition.start, size), None
+            if first_block is None or first_block >= partition.end:
                 return
-            if partition.first_block >= partition.start:
-                block0, skip = partition.first_block, partition.first_offset
-            else:
-                block0 = find_block(fh, partition.start, size)
-                if block0 is None or block0 >= partition.end:
-                    return
-                skip = None
-            reader = _BlockReader(fh, block0)
-            data = b""
-            spans = []  # (block offset, start of its bytes in data)
-            exhausted = False
-
-            def load(upto: int) -> None:
-                """Append blocks until ``data`` holds more than ``upto`` bytes or the file ends."""
-                nonlocal data, exhausted
-                while not exhausted and len(data) <= upto:
-                    nxt = reader.next_block()
-                    if nxt is None:
-                        exhausted = True
-                    elif nxt[1]:
-                        spans.append((nxt[0], len(data)))
-                        data += nxt[1]
-
-            # Enough data to check several consecutive records from the first block.
-            load(0 if skip is not None else (1 << 18))
-            if not spans:
+            unpacked = _Unpacked(_BlockReader(fh, first_block))
+            cursor = first_record(unpacked, partition.end, header.lengths) if skip is None else skip
+            if cursor is None:
                 return
-            if skip is None:
-                skip = first_record(data, n_ref)
-                if skip is None:
-                    return
-            cursor = skip
             rows = []
-            while True:
-                load(cursor)
-                if len(data) <= cursor:
-                    break
-                owner = [b for b, at in spans if at <= cursor][-1]
-                if owner >= partition.end:
-                    break
-                load(cursor + 3)
-                if len(data) < cursor + 4:
-                    raise ValueError(f"truncated BAM record in {partition.path}")
-                block_size = struct.unpack_from("<i", data, cursor)[0]
-                load(cursor + 3 + block_size)
-                if len(data) < cursor + 4 + block_size:
+            while unpacked.holds(cursor + 1) and unpacked.owner(cursor) < partition.end:
+                whole = unpacked.holds(cursor + 4)
+                block_size = struct.unpack_from("<i", unpacked.data, cursor)[0] if whole else 0
+                if not whole or not unpacked.holds(cursor + 4 + block_size):
                     raise ValueError(f"truncated BAM record in {partition.path}")
-                rows.append(decode_record(data, cursor, header.names, header.lengths))
+                rows.append(decode_record(unpacked.data, cursor, header.names, header.lengths))
                 cursor += 4 + block_size
                 if len(rows) >= self.batch_rows:
                     yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows], arrow_schema)
                     rows = []
-                if cursor > 1 << 20:
-                    # Drop consumed blocks to keep memory bounded.
-                    cut = [at for _, at in spans if at <= cursor][-1]
-                    data = data[cut:]
-                    cursor -= cut
-                    spans = [(b, at - cut) for b, at in spans if at >= cut]
+                if cursor > 1 << 20 and unpacked.holds(cursor + 1):
+                    cursor -= unpacked.drop(cursor)
             if rows:
                 yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows], arrow_schema)
 

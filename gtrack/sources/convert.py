@@ -16,7 +16,7 @@ from gtrack.sources.fasta import DEFAULT_FRAGMENT_LENGTH, fasta_fragments
 from gtrack.sources.lines import file_extension, read_lines
 from gtrack.sources.sam import parse_sam
 from gtrack.sources.vcf import parse_vcf
-from gtrack.sources.writers import write_table, write_track
+from gtrack.sources.writers import QUARANTINE_SIDECAR, write_table, write_track
 
 # Accepted extensions (lower case) and the track kind each produces.
 EXTENSION_KINDS = {"fasta": S.REFERENCE, "sam": S.ALIGNMENT, "bam": S.ALIGNMENT, "vcf": S.VARIANTS}
@@ -58,7 +58,8 @@ def read_fasta(spark: SparkSession, path: str | list[str],
 
 
 def quarantine_path(target: str) -> str:
-    return target.rstrip("/") + "_quarantine"
+    """Where the track at ``target`` keeps the lines that gave no rows."""
+    return f"{target.rstrip('/')}/{QUARANTINE_SIDECAR}"
 
 
 SOURCE_COLUMN = "source_file"
@@ -75,9 +76,7 @@ def convert_lines(lines: DataFrame, kind: str, target: str, fragment_length: int
     rows, quarantine = parse_lines(lines, kind, fragment_length, keep_file=keep_source)
     if keep_source:
         rows = rows.withColumnRenamed("file_path", SOURCE_COLUMN)
-    if quarantine is not None:
-        write_table(quarantine, quarantine_path(target))
-    write_track(rows, target)
+    write_track(rows, target, quarantine)
 
 
 def convert(spark: SparkSession, source: str, target: str,
@@ -107,26 +106,6 @@ def _files(lines: DataFrame) -> DataFrame:
     ).withColumn("kind", kind_of_extension(F.col("ext")))
 
 
-def outcomes(lines: DataFrame, fragment_length: int = DEFAULT_FRAGMENT_LENGTH) -> DataFrame:
-    """``file_path, ext, kind, accepted, rows_written`` for every file of a line table.
-
-    Each accepted file is parsed by the reader of its kind and its rows are
-    counted per file; rejected files get null counts and never stop the batch.
-    """
-    files = _files(lines)
-    tagged = lines.join(files.select("file_path", "kind"), "file_path")
-    counts = None
-    for kind in (S.REFERENCE, S.ALIGNMENT, S.VARIANTS):
-        rows, _ = parse_lines(tagged.where(F.col("kind") == kind).drop("kind"), kind, fragment_length, keep_file=True)
-        per_file = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_written"))
-        counts = per_file if counts is None else counts.unionByName(per_file)
-    return files.join(counts, "file_path", "left").select(
-        "file_path", "ext", "kind",
-        F.col("kind").isNotNull().alias("accepted"),
-        F.when(F.col("kind").isNotNull(), F.coalesce(F.col("rows_written"), F.lit(0))).cast("long").alias("rows_written"),
-    )
-
-
 def rejected_files(lines: DataFrame) -> DataFrame:
     """``file_path, ext, reason`` for files whose extension has no reader."""
     return _files(lines).where(F.col("kind").isNull()).select(
@@ -151,7 +130,7 @@ def convert_batch(lines: DataFrame, targets: dict[str, str], rejected_target: st
     for kind, target in targets.items():
         convert_lines(tagged.where(F.col("kind") == kind).drop("kind"), kind, target, fragment_length,
                       keep_source=True)
-        per_file = spark.read.parquet(target).groupBy(F.col(SOURCE_COLUMN).alias("file_path")).agg(
+        per_file = spark.read.schema(f"{SOURCE_COLUMN} string").parquet(target).groupBy(F.col(SOURCE_COLUMN).alias("file_path")).agg(
             F.count(F.lit(1)).alias("rows_written")
         )
         counts = per_file if counts is None else counts.unionByName(per_file)

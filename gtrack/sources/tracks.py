@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from gtrack import schemas as S
+from gtrack.plans.workspace import path_exists
 from gtrack.functions.flags import pack_flags_expr
 
 # Stored columns each canonical mapping needs; the rest may be absent.
@@ -156,9 +157,11 @@ def read_track(spark: SparkSession, path: str, kind: str, cache: bool = False) -
     off for one-off region queries, since filling a cache scans every column.
     """
     columns = stored_columns(spark, path)
-    if columns is None:
-        raise FileNotFoundError(f"no track at {path}")
     canonical = S.CANONICAL[kind]
+    if columns is None:
+        if not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+            raise FileNotFoundError(f"no track at {path}")
+        columns = S.column_names(canonical)  # completely written, and without rows
     if all(c in columns for c in S.column_names(canonical)):
         df = spark.read.schema(canonical).parquet(path).select(*S.column_names(canonical))
     else:
