@@ -28,9 +28,3 @@ def overlaps(contig: str, start: int, end: int, prefix: str = "") -> Column:
         & (F.col(prefix + "start") < F.lit(end))
         & (F.col(prefix + "end") > F.lit(start))
     )
-
-
-def overlap_columns(a_contig: Column, a_start: Column, a_end: Column,
-                    b_contig: Column, b_start: Column, b_end: Column) -> Column:
-    """Overlap of two interval columns, for joins."""
-    return (a_contig == b_contig) & (a_start < b_end) & (a_end > b_start)

@@ -63,8 +63,8 @@ def sam_records(alignments: DataFrame) -> DataFrame:
         .otherwise(F.col("mate_contig"))
     )
     fields = [
-        F.col("read_name"),
-        F.col("flag").cast("string"),
+        text("read_name", "*"),
+        text("flag", "0"),
         text("contig", "*"),
         F.coalesce((F.col("start") + 1).cast("string"), F.lit("0")),
         text("mapq", "255"),

@@ -175,8 +175,17 @@ def alignment_sam_records(spark: SparkSession, root: str) -> DataFrame:
     return R.sam_records(Tables(spark, root).alignments())
 
 
-def dedupe_alignment_records(spark: SparkSession, root: str) -> DataFrame:
-    return R.dedupe_records(Tables(spark, root).alignments())
+def dedupe_alignment_records(spark: SparkSession, root: str, track: str | None = None) -> DataFrame:
+    """The alignment track with each distinct record once, which takes the track's place.
+
+    ``track`` is the canonical track to replace. Without one, the folder's
+    stored track stays as it is and a scratch copy of it is replaced.
+    """
+    if track is None:
+        track = W.scratch_path(spark, "alignments")
+        WR.write_table(Tables(spark, root).alignments(), track)
+    WR.replace_table(R.dedupe_records(TR.read_track(spark, track, S.ALIGNMENT)), track)
+    return spark.read.parquet(track)
 
 
 def mate_pair_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -254,11 +263,17 @@ def global_track_stats(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def request_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Each logged request with its rejection reason and warnings."""
+def request_validation(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Each logged request with its rejection reason and warnings.
+
+    Rejected requests are also written to ``quarantine``, or to a fresh table
+    in the shared folder, with their reason.
+    """
     t = Tables(spark, root)
     entries = _entries(t)
-    return RQ.validate_requests(t.requests(), CA.present_tracks(spark, entries), t.fragments().select("contig"))
+    checked = RQ.validate_requests(t.requests(), CA.present_tracks(spark, entries), t.fragments().select("contig"))
+    WR.write_table(checked.where("NOT ok"), quarantine or W.scratch_path(spark, "rejected-requests"))
+    return checked
 
 
 def request_features(spark: SparkSession, root: str) -> DataFrame:

@@ -177,7 +177,7 @@ SELECT readName AS read_name, contigName AS contig, start,
 FROM aligned_reads"""
 
 ALIGNMENT_SAM_RECORDS_SQL = _with(ALIGNMENTS_CTE) + f"""
-SELECT read_name, concat_ws({TAB}, read_name, CAST(flag AS VARCHAR), coalesce(contig, '*'),
+SELECT read_name, concat_ws({TAB}, coalesce(read_name, '*'), CAST(flag AS VARCHAR), coalesce(contig, '*'),
     coalesce(CAST(start + 1 AS VARCHAR), '0'), coalesce(CAST(mapq AS VARCHAR), '255'), coalesce(cigar, '*'),
     CASE WHEN mate_contig IS NULL THEN '*' WHEN mate_contig = contig THEN '=' ELSE mate_contig END,
     coalesce(CAST(mate_start + 1 AS VARCHAR), '0'), coalesce(CAST(insert_size AS VARCHAR), '0'),

@@ -12,6 +12,7 @@ from gtrack.sources.lines import read_lines
 from gtrack.sources.sam import parse_sam
 from gtrack.sources.tracks import read_track
 from gtrack.sources.vcf import parse_vcf
+from gtrack.sources import writers
 from gtrack.sources.writers import write_track
 
 
@@ -104,12 +105,64 @@ def test_track_keeps_contig_text_and_sorts_by_start(spark, scratch):
     assert all(r.s == sorted(r.s) for r in in_file)
 
 
-def test_batch_outcomes(spark):
+def test_batch_without_some_kinds_and_without_good_records(spark, scratch):
     lines = _lines(spark, "a/x.sam", ["@SQ\tSN:c\tLN:9", "r\t0\tc\t1\t1\t1M\t*\t0\t0\tA\tI"]).unionByName(
-        _lines(spark, "b/y.fa", [">c", "ACGT"])).unionByName(_lines(spark, "noext", ["x"]))
-    got = {r.file_path: (r.ext, r.kind, r.accepted, r.rows_written) for r in CV.outcomes(lines).collect()}
-    assert got == {"a/x.sam": ("sam", "Alignment", True, 1), "b/y.fa": ("fa", None, False, None),
-                   "noext": (None, None, False, None)}
+        _lines(spark, "b/y.fa", [">c", "ACGT"])).unionByName(_lines(spark, "noext", ["x"])).unionByName(
+        _lines(spark, "c/z.VCF", ["##fileformat=VCFv4.2", "cut off"]))
+    targets = {kind: f"{scratch}/{kind}" for kind in S.KINDS}
+    got = CV.convert_batch(lines, targets, f"{scratch}/rejected")
+    assert {r.file_path: (r.ext, r.kind, r.accepted, r.rows_written) for r in got.collect()} == {
+        "a/x.sam": ("sam", "Alignment", True, 1), "b/y.fa": ("fa", None, False, None), "noext": (None, None, False, None),
+        "c/z.VCF": ("vcf", "Variants", True, 0),
+    }
+    assert [read_track(spark, targets[kind], kind).count() for kind in S.KINDS] == [1, 0, 0]
+    assert [r.line for r in spark.read.parquet(CV.quarantine_path(targets[S.VARIANTS])).collect()] == ["cut off"]
+
+
+def test_a_stopped_conversion_can_run_again(spark, scratch, monkeypatch):
+    lines = _lines(spark, "a/x.sam", ["@SQ\tSN:c\tLN:9", "r\t0\tc\t1\t1\t1M\t*\t0\t0\tA\tI", "bad"])
+    target = f"{scratch}/reads"
+    with monkeypatch.context() as stopped:
+        stopped.setattr(writers, "publish", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            CV.convert_lines(lines, S.ALIGNMENT, target)
+    CV.convert_lines(lines, S.ALIGNMENT, target)
+    assert read_track(spark, target, S.ALIGNMENT).count() == spark.read.parquet(CV.quarantine_path(target)).count() == 1
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, scratch, monkeypatch):
+    target = f"{scratch}/table"
+    spark.range(3).write.parquet(target)
+    publish, calls = writers.publish, []
+
+    def second_fails(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("made to fail")
+        publish(*args)
+
+    with monkeypatch.context() as failing:
+        failing.setattr(writers, "publish", second_fails)
+        with pytest.raises(OSError):
+            writers.replace_table(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
+    writers.replace_table(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 5
+
+
+def test_unmapped_reads_are_divided_among_tasks(spark, scratch):
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # would join tasks as small as these again
+    spark.conf.set(joined, "false")
+    names = S.column_names(S.ALIGNMENTS)
+    rows = [tuple({"read_name": f"r{i}", "flag": 4}.get(c) for c in names) for i in range(4000)]
+    reads = spark.createDataFrame(rows, S.ALIGNMENTS)
+    try:
+        write_track(reads, f"{scratch}/reads")
+    finally:
+        spark.conf.set(joined, "true")
+    back = read_track(spark, f"{scratch}/reads", S.ALIGNMENT)
+    assert back.select(F.input_file_name()).distinct().count() > 2
+    assert sorted(r.read_name for r in back.collect()) == sorted(f"r{i}" for i in range(4000))
 
 
 def test_written_alignment_track_carries_its_dictionary(spark, scratch, data_dir):
@@ -181,3 +234,12 @@ def test_sam_records_read_back_as_the_same_rows(spark, data_dir):
     expected = kept.withColumn("insert_size", F.coalesce("insert_size", F.lit(0)).cast("long"))
     assert quarantine.count() == 0
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_a_read_without_a_name_keeps_its_fields_in_place(spark):
+    from gtrack.operators.reads import sam_records
+
+    names = S.column_names(S.ALIGNMENTS)
+    row = {"flag": 4, "sequence": "ACGT", "qual": "IIII"}
+    line = sam_records(spark.createDataFrame([tuple(row.get(c) for c in names)], S.ALIGNMENTS)).first().line
+    assert line == "*\t4\t*\t0\t255\t*\t*\t0\t0\tACGT\tIIII"

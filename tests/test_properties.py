@@ -16,6 +16,12 @@ intervals = st.lists(
 )
 
 
+def test_a_very_wide_query_meets_all_features(spark):
+    queries = spark.createDataFrame([(1, "c1", -(10**15), 4 * 10**15), (2, "c2", 0, 9)], "qid int, q_contig string, q_start long, q_end long")
+    features = spark.createDataFrame([(i, "c1", i * 50_000, i * 50_000 + 9) for i in range(20)], "fid int, contig string, start long, end long")
+    assert sorted((r.qid, r.fid) for r in overlap_join(queries, features).collect()) == [(1, i) for i in range(20)]
+
+
 @settings(max_examples=12, deadline=None)
 @given(queries=intervals, features=intervals, width=st.sampled_from([1, 7, 64, 1000]))
 def test_overlap_join_equals_nested_loop(spark, queries, features, width):
