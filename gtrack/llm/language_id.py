@@ -24,6 +24,7 @@ MAX_LANGUAGES = 200
 UNKNOWN = "und"
 _BUCKETS = 1 << 15
 _CHARS = 1 << 20
+_DRAWS = 1 << 40
 #: Trigrams a training document counts for at most, so that a long one with a wrong declaration can't spoil a model.
 _WEIGHT = 2000
 #: A character is in three trigrams, so a third of them count; beyond this many, a text gains no more certainty.
@@ -52,11 +53,15 @@ def fit_trigrams(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> tuple[l
     """Languages, and the log-likelihood of every trigram bucket in each, from documents with a declared language."""
     declared = docs.where(F.trim("declared") != "")
     common = declared.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES)
-    languages = sorted(r["declared"] for r in common.collect())
+    sizes = {r["declared"]: r["count"] for r in common.collect()}
+    languages = sorted(sizes)
     if not languages:
         return [], np.zeros((0, _BUCKETS), np.float32)
+    # About twice the documents needed have a small enough draw, so the exact choice sees few rows of a large language.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
+    enough = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(_DRAWS, 2 * training_docs * _DRAWS // n + 1))])
     drawn = Window.partitionBy("declared").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = declared.where(F.col("declared").isin(languages)).select("doc_id", "declared").withColumn(
+    ids = declared.where(draw < F.try_element_at(enough, F.col("declared"))).select("doc_id", "declared").withColumn(
         "_place", F.row_number().over(drawn)
     ).where(F.col("_place") <= training_docs).select("doc_id", "declared")
     sample = declared.select("doc_id", "declared", "text").join(written_table(ids.distinct(), "language-sample"), ["doc_id", "declared"], "left_semi")
