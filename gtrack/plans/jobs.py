@@ -263,6 +263,11 @@ def global_track_stats(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def request_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """How long requests take to reach the log, per track."""
+    return RQ.arrival_delay_percentiles(Tables(spark, root).requests())
+
+
 def request_validation(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Each logged request with its rejection reason and warnings.
 
