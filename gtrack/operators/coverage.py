@@ -179,8 +179,27 @@ def coverage_islands(alignments: DataFrame, partitions: int | None = None) -> Da
 
     Touching intervals (one's end equal to the other's start) join one island.
     """
-    reads = counted_reads(alignments).where(F.col("end") > F.col("start")).select("contig", "start", "end")
-    spark = alignments.sparkSession
+    return _merged_intervals(counted_reads(alignments), partitions)
+
+
+def coverage_islands_by_sample(stored: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``sample, contig, island_start, island_end, reads``: each sample's own coverage islands.
+
+    Takes the stored alignment track, which names each read's sample; reads
+    without one form a sample of their own.
+    """
+    sample = F.col("recordGroupSample").alias("sample")
+    reads = counted_reads(stored.select(sample, F.col("contigName").alias("contig"), "start", "end", FL.pack_flags_expr().alias("flag")))
+    # Islands are merged along one text key, here both names in JSON.
+    islands = _merged_intervals(reads.withColumn("contig", F.to_json(F.struct("sample", "contig"))), partitions)
+    names = F.from_json("contig", "sample string, contig string")
+    return islands.select(names.alias("_names"), "island_start", "island_end", "reads").select("_names.*", "island_start", "island_end", "reads")
+
+
+def _merged_intervals(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """Maximal intervals covered by ``rows``, for each ``contig``, with the number of rows inside."""
+    reads = rows.where(F.col("end") > F.col("start")).select("contig", "start", "end")
+    spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         reads.repartitionByRange(n, "contig", "start")
@@ -192,7 +211,8 @@ def coverage_islands(alignments: DataFrame, partitions: int | None = None) -> Da
     per_task = ordered.groupBy("pid", "contig").agg(F.max("end").alias("task_end"))
     earlier = Window.partitionBy("contig").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_task.select("pid", "contig", F.max("task_end").over(earlier).cast("double").alias("carry"))
-    # One row per task and contig it holds: a bounded broadcast that keeps row order.
+    # Only a task's first contig can go on from earlier tasks: at most one row per task, and a broadcast keeps row order.
+    carry = carry.where(F.col("carry").isNotNull())
     with_carry = ordered.join(F.broadcast(carry), ["pid", "contig"], "left").select(
         "contig", "start", "end", "carry", "pid"
     )

@@ -1,8 +1,9 @@
 """Variant sites checked against reads and against the reference.
 
 Sites and reads meet through the binned overlap join
-(:mod:`gtrack.operators.intervals`); per-site results are aggregations over
-the (site, read) pairs, so a site's cost is its depth, never its contig.
+(:mod:`gtrack.operators.intervals`). Allele support aggregates the (site,
+read) pairs, so a site's cost is its depth, never its contig; read depth is
+counted without pairs.
 """
 
 from __future__ import annotations
@@ -12,26 +13,16 @@ from pyspark.sql import functions as F
 
 from gtrack.functions.cigar import operations, read_offset_at
 from gtrack.operators.coverage import counted_reads
-from gtrack.operators.intervals import overlap_join
+from gtrack.operators.intervals import overlap_counts, overlap_join
 
 
 def variant_read_depth(variants: DataFrame, alignments: DataFrame) -> DataFrame:
     """``contig, start, end, alleles, reads`` per distinct site; sites without reads get 0."""
     sites = variants.groupBy("contig", "start", "end").agg(F.count_distinct("alt_allele").alias("alleles"))
-    reads = counted_reads(alignments).select(
-        F.col("contig").alias("r_contig"), F.col("start").alias("r_start"), F.col("end").alias("r_end")
-    )
-    queries = sites.select(F.col("contig").alias("q_contig"), F.col("start").alias("q_start"), F.col("end").alias("q_end"))
-    depth = overlap_join(queries, reads, feature_cols=("r_contig", "r_start", "r_end")).groupBy(
-        "q_contig", "q_start", "q_end"
-    ).agg(F.count(F.lit(1)).alias("reads"))
-    return sites.join(
-        depth,
-        (sites["contig"] == depth["q_contig"]) & (sites["start"] == depth["q_start"]) & (sites["end"] == depth["q_end"]),
-        "left",
-    ).select(
-        "contig", "start", "end", F.col("alleles").cast("long"),
-        F.coalesce(F.col("reads"), F.lit(0)).cast("long").alias("reads"),
+    queries = sites.withColumnsRenamed({"start": "q_start", "end": "q_end"})
+    depth = overlap_counts(queries, counted_reads(alignments), ["contig", "q_start", "q_end", "alleles"], ["contig"])
+    return depth.select(
+        "contig", F.col("q_start").alias("start"), F.col("q_end").alias("end"), "alleles", F.col("overlaps").alias("reads")
     )
 
 

@@ -30,6 +30,7 @@ from gtrack.sources import export as EX
 from gtrack.sources import fasta as FA
 from gtrack.sources import sam as SAM
 from gtrack.sources import tracks as TR
+from gtrack.sources import vcf as VCF
 from gtrack.sources import writers as WR
 
 
@@ -306,6 +307,12 @@ def region_feature_densities(spark: SparkSession, root: str) -> DataFrame:
     return RQ.region_feature_densities(_answerable(t, entries), _served(t, entries))
 
 
+def original_answer_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Reference requests that the original service answered with wrong fragments."""
+    t = Tables(spark, root)
+    return RQ.estimated_end_audit(_answerable(t, _entries(t)), t.fragments())
+
+
 def top_requested_regions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return RQ.top_requested_regions(_answerable(t, _entries(t)))
@@ -324,6 +331,17 @@ def convert_sam(spark: SparkSession, root: str) -> DataFrame:
     return _converted(spark, Tables(spark, root).lines("sam_lines"), S.ALIGNMENT, "alignments")
 
 
+def convert_sam_tags(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every optional tag of the SAM records, written to ``target`` or a fresh table in the shared folder.
+
+    Malformed optional fields go to a quarantine inside the table's folder.
+    """
+    tags, malformed = SAM.optional_tags(Tables(spark, root).lines("sam_lines"))
+    target = target or W.scratch_path(spark, "alignment-tags")
+    WR.write_table(tags, target, before_publish=lambda staged: malformed.write.parquet(f"{staged}/{WR.QUARANTINE_SIDECAR}"))
+    return spark.read.schema(tags.schema).parquet(target)
+
+
 def convert_vcf(spark: SparkSession, root: str) -> DataFrame:
     return _converted(spark, Tables(spark, root).lines("vcf_lines"), S.VARIANTS, "variants")
 
@@ -379,6 +397,16 @@ def coverage_islands(spark: SparkSession, root: str) -> DataFrame:
     return CO.coverage_islands(Tables(spark, root).alignments())
 
 
+def coverage_islands_by_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage islands of each sample, to compare libraries side by side."""
+    return CO.coverage_islands_by_sample(Tables(spark, root).alignments_stored())
+
+
+def cohort_allele_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency and carriers of each allele over the samples of all VCF files."""
+    return VCF.allele_frequencies(Tables(spark, root).lines("vcf_lines"))
+
+
 def variant_read_depth(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return VA.variant_read_depth(t.variants(), t.alignments())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 100_000
 
 
-def blocked_scan(df: DataFrame, group: str, order: str, sums: dict[str, Column] | None = None,
+def blocked_scan(df: DataFrame, group: str | list[str], order: str, sums: dict[str, Column] | None = None,
                  maxes: dict[str, Column] | None = None, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Add exclusive running sums and inclusive running maxima per ``group`` in ``order``.
 
@@ -24,6 +24,7 @@ def blocked_scan(df: DataFrame, group: str, order: str, sums: dict[str, Column]
     the largest value over rows up to and including this one. ``order`` must
     be an integer column with no repeats inside a group.
     """
+    group = [group] if isinstance(group, str) else group
     sums = sums or {}
     maxes = maxes or {}
     base = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)).cast("long"))
@@ -31,17 +32,17 @@ def blocked_scan(df: DataFrame, group: str, order: str, sums: dict[str, Column]
         base = base.withColumn(f"_v_{name}", value)
 
     aggs = [F.sum(f"_v_{n}").alias(f"_bs_{n}") for n in sums] + [F.max(f"_v_{n}").alias(f"_bm_{n}") for n in maxes]
-    blocks = base.groupBy(group, "_blk").agg(*aggs)
+    blocks = base.groupBy(*group, "_blk").agg(*aggs)
     # One row per block: the carry window is bounded by lines / block_size per file.
-    earlier = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.select(
-        group, "_blk",
+        *group, "_blk",
         *[F.coalesce(F.sum(f"_bs_{n}").over(earlier), F.lit(0)).alias(f"_cs_{n}") for n in sums],
         *[F.max(f"_bm_{n}").over(earlier).alias(f"_cm_{n}") for n in maxes],
     )
-    joined = base.join(carried, [group, "_blk"], "left")
-    in_block_before = Window.partitionBy(group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    in_block_upto = Window.partitionBy(group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = base.join(carried, [*group, "_blk"], "left")
+    in_block_before = Window.partitionBy(*group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_block_upto = Window.partitionBy(*group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined
     for n in sums:
         out = out.withColumn(

@@ -343,6 +343,14 @@ FROM bins b LEFT JOIN pairs p ON b.request_id = p.request_id AND p.feature_start
   AND p.feature_end > b.bin_start
 GROUP BY b.request_id, b.bin, b.bin_start, b.bin_end"""
 
+ORIGINAL_ANSWER_AUDIT_SQL = _with(FRAGMENTS_CTE, ANSWERABLE_CTE) + """,
+f AS (SELECT DISTINCT contig, start, "end", start + contig_length // fragment_count AS estimated FROM fragments),
+q AS (SELECT a.* FROM answerable a JOIN track_catalog t USING (track_id) WHERE t.file_type = 'Reference'),
+h AS (SELECT q.request_id, coalesce(f."end" > q.start, false) AS t, coalesce(f.estimated > q.start, false) AS o
+      FROM q LEFT JOIN f ON f.contig = q.contig AND f.start < q."end")
+SELECT request_id, count_if(t) AS true_fragments, count_if(o) AS original_fragments, count_if(t AND NOT o) AS missed,
+  count_if(o AND NOT t) AS extra FROM h GROUP BY request_id"""
+
 TOP_REQUESTED_REGIONS_SQL = _with(ANSWERABLE_CTE) + """,
 touched AS (
   SELECT track_id, contig, unnest(range(CAST(floor(start / 10000.0) AS BIGINT),
@@ -394,6 +402,17 @@ g AS (SELECT *, sum(CASE WHEN prev_max IS NULL OR start > prev_max THEN 1 ELSE 0
         OVER (PARTITION BY contig ORDER BY start, "end" ROWS UNBOUNDED PRECEDING) AS gid FROM o)
 SELECT contig, min(start) AS island_start, max("end") AS island_end, count(*) AS reads FROM g GROUP BY contig, gid"""
 
+COVERAGE_ISLANDS_BY_SAMPLE_SQL = """
+WITH r AS (SELECT recordGroupSample AS sample, contigName AS contig, start, "end" FROM aligned_reads
+  WHERE readMapped AND NOT secondaryAlignment AND NOT supplementaryAlignment AND NOT duplicateRead
+    AND contigName IS NOT NULL AND "end" > start),
+o AS (SELECT *, max("end") OVER (PARTITION BY sample, contig ORDER BY start, "end"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM r),
+g AS (SELECT *, sum(CASE WHEN prev_max IS NULL OR start > prev_max THEN 1 ELSE 0 END)
+        OVER (PARTITION BY sample, contig ORDER BY start, "end" ROWS UNBOUNDED PRECEDING) AS gid FROM o)
+SELECT sample, contig, min(start) AS island_start, max("end") AS island_end, count(*) AS reads
+FROM g GROUP BY sample, contig, gid"""
+
 VARIANT_READ_DEPTH_SQL = _with(ALIGNMENTS_CTE, VARIANTS_CTE) + f""",
 sites AS (SELECT contig, start, "end", count(DISTINCT alt_allele) AS alleles FROM variants GROUP BY ALL),
 reads AS ({COUNTED_READS})

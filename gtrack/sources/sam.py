@@ -36,7 +36,7 @@ def _clean(lines: DataFrame) -> DataFrame:
 def _header_field(fields: Column, tag: str) -> Column:
     """Value of ``TAG:value`` among the tab-separated fields of a header line."""
     hit = F.filter(fields, lambda f: f.startswith(tag + ":"))
-    return F.substring(F.get(hit, 0), len(tag) + 2, 1 << 30)
+    return F.substr(F.get(hit, 0), F.lit(len(tag) + 2))
 
 
 def sequence_lines(lines: DataFrame) -> DataFrame:
@@ -69,6 +69,43 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _field(i: int) -> Column:
+    return F.get(F.col("f"), i)
+
+
+def _split_records(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """Lines after the header with their tab-separated fields ``f``, and whether they are well-formed records."""
+    body = _clean(lines).where(~F.col("line").startswith("@"))
+    tagged = body.select("file_path", "line_no", "line", once(F.split(F.col("line"), "\t")).alias("f"))
+    numeric_ok = F.lit(True)
+    # FLAG and MAPQ become 32-bit columns, POS, PNEXT and TLEN 64-bit ones.
+    for i, kind in ((1, "int"), (3, "long"), (4, "int"), (7, "long"), (8, "long")):
+        numeric_ok = numeric_ok & _field(i).rlike(INTEGER) & _field(i).try_cast(kind).isNotNull()
+    return tagged, (F.size("f") >= 11) & F.coalesce(numeric_ok, F.lit(False))
+
+
+OPTIONAL_TAG = r"^[A-Za-z][A-Za-z0-9]:[AifZHB]:"
+
+
+def optional_tags(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(tags, quarantine)``: every optional field of the well-formed records.
+
+    ``tags`` has ``file_path, line_no, position, read_name, tag, type, value``,
+    positions counted from 1. Fields that don't read ``TAG:TYPE:VALUE`` go to
+    ``quarantine`` as ``file_path, line_no, position, field``.
+    """
+    tagged, well_formed = _split_records(lines)
+    fields = tagged.where(well_formed).select(
+        "file_path", "line_no", _field(0).alias("read_name"), F.posexplode(F.slice("f", 12, F.size("f"))).alias("i", "field")
+    ).withColumn("position", F.col("i") + 1)
+    is_tag = F.col("field").rlike(OPTIONAL_TAG)
+    tags = fields.where(is_tag).select(
+        "file_path", "line_no", "position", "read_name", F.substring("field", 1, 2).alias("tag"),
+        F.substring("field", 4, 1).alias("type"), F.substr("field", F.lit(6)).alias("value"),
+    )
+    return tags, fields.where(~is_tag).select("file_path", "line_no", "position", "field")
+
+
 def parse_sam(lines: DataFrame, keep_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(alignments, quarantine)`` from numbered SAM lines.
 
@@ -77,35 +114,25 @@ def parse_sam(lines: DataFrame, keep_file: bool = False) -> tuple[DataFrame, Dat
     ``file_path, line_no, line, reason``. ``keep_file=True`` keeps the
     ``file_path`` column on the alignment rows.
     """
-    body = _clean(lines).where(~F.col("line").startswith("@"))
-    tagged = body.select("file_path", "line_no", "line", once(F.split(F.col("line"), "\t")).alias("f"))
-
-    def field(i: int) -> Column:
-        return F.get(F.col("f"), i)
-
-    numeric_ok = F.lit(True)
-    # FLAG and MAPQ become 32-bit columns, POS, PNEXT and TLEN 64-bit ones.
-    for i, kind in ((1, "int"), (3, "long"), (4, "int"), (7, "long"), (8, "long")):
-        numeric_ok = numeric_ok & field(i).rlike(INTEGER) & field(i).try_cast(kind).isNotNull()
-    well_formed = (F.size("f") >= 11) & F.coalesce(numeric_ok, F.lit(False))
+    tagged, well_formed = _split_records(lines)
     reason = F.when(F.size("f") < 11, F.lit("fewer_than_11_fields")).otherwise(F.lit("non_integer_field"))
     quarantine = tagged.where(~well_formed).select("file_path", "line_no", "line", reason.alias("reason"))
 
     records = tagged.where(well_formed)
-    rname = field(2)
+    rname = _field(2)
     contig = F.when(rname != "*", rname)
-    pos = field(3).cast("long")
+    pos = _field(3).cast("long")
     start = F.when((pos != 0) & contig.isNotNull(), pos - 1)
-    cigar = F.when(field(5) != "*", field(5))
-    mapq = field(4).cast("int")
-    rnext = field(6)
-    pnext = field(7).cast("long")
-    tags = F.slice(F.col("f"), 12, 1 << 20)
+    cigar = F.when(_field(5) != "*", _field(5))
+    mapq = _field(4).cast("int")
+    rnext = _field(6)
+    pnext = _field(7).cast("long")
+    tags = F.slice("f", 12, F.size("f"))
     rg = F.filter(tags, lambda t: t.startswith("RG:Z:"))
     parsed = records.select(
         "file_path",
-        field(0).alias("read_name"),
-        field(1).cast("int").alias("flag"),
+        _field(0).alias("read_name"),
+        _field(1).cast("int").alias("flag"),
         contig.alias("contig"),
         start.alias("start"),
         (start + reference_span(cigar)).alias("end"),
@@ -113,10 +140,10 @@ def parse_sam(lines: DataFrame, keep_file: bool = False) -> tuple[DataFrame, Dat
         cigar.alias("cigar"),
         F.when(rnext == "=", contig).when(rnext != "*", rnext).alias("mate_contig"),
         F.when(pnext != 0, pnext - 1).alias("mate_start"),
-        field(8).cast("long").alias("insert_size"),
-        F.when(field(9) != "*", field(9)).alias("sequence"),
-        F.when(field(10) != "*", field(10)).alias("qual"),
-        F.substring(F.get(rg, 0), 6, 1 << 30).alias("read_group"),
+        _field(8).cast("long").alias("insert_size"),
+        F.when(_field(9) != "*", _field(9)).alias("sequence"),
+        F.when(_field(10) != "*", _field(10)).alias("qual"),
+        F.substr(F.get(rg, 0), F.lit(6)).alias("read_group"),
     )
     lengths = sequence_lines(lines).groupBy("file_path", "contig").agg(F.max("contig_length").alias("contig_length"))
     out_cols = (["file_path"] if keep_file else []) + S.column_names(S.ALIGNMENTS)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gtrack.operators.intervals import overlap_join
+from gtrack.operators.intervals import overlap_counts, overlap_join
 from gtrack.plans.prefix import blocked_scan
 from gtrack.plans.ranking import global_rank
 
@@ -63,3 +63,16 @@ def test_blocked_scan_equals_running_totals(spark):
                 best = h if best is None else max(best, h)
             assert got[(f, n)] == (total, best)
             total += v
+
+
+def test_counts_equal_the_pairs(spark):
+    """Intervals with repeats, without width, and features that end before they start."""
+    rnd = random.Random(5)
+    features = [(rnd.choice("ab"), s, s + rnd.choice([-3, 0, 0, 1, 5, 400])) for s in (rnd.randint(-20, 60) for _ in range(200))]
+    queries = [(i, rnd.choice("abc"), s, s + rnd.choice([0, 0, 1, 7, 4 * 10**15])) for i, s in enumerate(rnd.randint(-30, 70) for _ in range(80))]
+    got = overlap_counts(
+        spark.createDataFrame(queries, "qid int, contig string, q_start long, q_end long"),
+        spark.createDataFrame(features, "contig string, start long, end long"), ["qid"], ["contig"],
+    )
+    want = {q: sum(c == fc and fs < e and fe > s for fc, fs, fe in features) for q, c, s, e in queries}
+    assert {r.qid: r.overlaps for r in got.collect()} == want
