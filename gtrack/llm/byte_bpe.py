@@ -11,9 +11,8 @@ aggregation.
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import closing
 from heapq import heapify, heappop, heappush
 
 import duckdb
@@ -31,7 +30,7 @@ SPLIT = (
 #: Words that one recursive query encodes, and tokens or words handled at once.
 _QUERY_WORDS = 20_000
 _CHUNK = 300_000
-#: Encoded words a worker keeps, and the bytes beyond which a word is merged with a heap:
+#: Encoded words a partition keeps, and the bytes beyond which a word is merged with a heap:
 #: the query takes one step for each contraction, which long runs of one kind of character would square.
 _KEPT_WORDS = 400_000
 _LONG_WORD = 256
@@ -64,21 +63,30 @@ from tokens join pieces using (token) group by doc
 
 
 class Codec:
-    """One process's vocabulary: its merge table in DuckDB, and the words it has encoded lately."""
+    """One partition's vocabulary: its merge table in DuckDB, and the words it has encoded lately.
 
-    def __init__(self, rank_file: bytes):
+    Spark keeps Python workers for later tasks of any kind, so a partition
+    closes its codec rather than leave the memory taken.
+    """
+
+    def __init__(self, rank_file: bytes, merges: bool = True):
         self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, rank_file.splitlines()) if piece}
         self.pieces = {rank: piece for piece, rank in self.ranks.items()}
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-        merges = np.array([
-            (self.ranks[piece[:i]], self.ranks[piece[i:]], rank) for piece, rank in self.ranks.items()
-            for i in range(1, len(piece)) if piece[:i] in self.ranks and piece[i:] in self.ranks
-        ], np.int32).reshape(-1, 3)
-        self._table("merges", left_token=merges[:, 0].copy(), right_token=merges[:, 1].copy(), merged=merges[:, 2].copy())
+        if merges:
+            pairs = np.array([
+                (self.ranks[piece[:i]], self.ranks[piece[i:]], rank) for piece, rank in self.ranks.items()
+                for i in range(1, len(piece)) if piece[:i] in self.ranks and piece[i:] in self.ranks
+            ], np.int32).reshape(-1, 3)
+            self._table("merges", left_token=pairs[:, 0].copy(), right_token=pairs[:, 1].copy(), merged=pairs[:, 2].copy())
         self._table("pieces", token=pa.array(self.pieces, pa.int32()), piece=[p.hex() for p in self.pieces.values()])
 
+    def close(self) -> None:
+        self.known.clear()
+        self.db.close()
+
     def _table(self, name: str, **columns) -> None:
         self.db.register("source", pa.table(columns))
         self.db.execute(f"create table {name} as select * from source")
@@ -160,27 +168,9 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-@lru_cache(maxsize=1)
-def _codec(digest: str, source: _RankFile) -> Codec:
-    return Codec(source.content)
-
-
-class _RankFile:
-    """The file's content on its way to the tasks; equal for the cache whenever the digest is."""
-
-    def __init__(self, path: str):
-        with open(path, "rb") as file:
-            self.content = file.read()
-        self.digest = hashlib.sha256(self.content).hexdigest()
-
-    def __hash__(self) -> int:
-        return hash(self.digest)
-
-    def __eq__(self, other: object) -> bool:
-        return isinstance(other, _RankFile) and other.digest == self.digest
-
-    def codec(self) -> Codec:
-        return _codec(self.digest, self)
+def _rank_file(path: str) -> bytes:
+    with open(path, "rb") as file:
+        return file.read()
 
 
 def _chunks(lists: pa.ListArray) -> Iterator[tuple[int, int]]:
@@ -200,27 +190,27 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
 
     Null and empty texts have an empty list. Repeated rows are encoded alike.
     """
-    ranks = _RankFile(rank_file)
+    ranks = _rank_file(rank_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ranks.codec()
-        for batch in batches:
-            for start, end in _chunks(batch.column("words")):
-                part = batch.slice(start, end - start)
-                lists = part.column("words")
-                words = lists.flatten().dictionary_encode()
-                encoded = codec.encode(words.dictionary.to_pylist())
-                sizes = np.array([len(e) // 4 for e in encoded], np.int64)
-                starts, ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(encoded), np.int32)
-                at = words.indices.to_numpy()
-                ends = np.cumsum(sizes[at])
-                place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[at] - ends + sizes[at], sizes[at])
-                lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
-                offsets = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(lengths)))]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[place]))],
-                    ["doc_id", "ids"],
-                )
+        with closing(Codec(ranks)) as codec:
+            for batch in batches:
+                for start, end in _chunks(batch.column("words")):
+                    part = batch.slice(start, end - start)
+                    lists = part.column("words")
+                    words = lists.flatten().dictionary_encode()
+                    encoded = codec.encode(words.dictionary.to_pylist())
+                    sizes = np.array([len(e) // 4 for e in encoded], np.int64)
+                    starts, ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(encoded), np.int32)
+                    at = words.indices.to_numpy()
+                    ends = np.cumsum(sizes[at])
+                    place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[at] - ends + sizes[at], sizes[at])
+                    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+                    offsets = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(lengths)))]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[place]))],
+                        ["doc_id", "ids"],
+                    )
 
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT), F.lit(0))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -229,19 +219,19 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id, ids, decoded``: the bytes that each row's ``ids`` stand for; none for a null or empty list."""
-    ranks = _RankFile(rank_file)
+    ranks = _rank_file(rank_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ranks.codec()
-        for batch in batches:
-            for start, end in _chunks(batch.column("ids").fill_null([])):
-                part = batch.slice(start, end - start)
-                lists = part.column("ids").fill_null([])
-                lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
-                decoded = codec.decode(lists.flatten().to_numpy(), lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("ids"), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"]
-                )
+        with closing(Codec(ranks, merges=False)) as codec:
+            for batch in batches:
+                for start, end in _chunks(batch.column("ids").fill_null([])):
+                    part = batch.slice(start, end - start)
+                    lists = part.column("ids").fill_null([])
+                    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+                    decoded = codec.decode(lists.flatten().to_numpy(), lengths)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id"), part.column("ids"), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"]
+                    )
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, decoded binary")
