@@ -28,8 +28,8 @@ SPLIT = (
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|{_SPACE}+(?![^{_SPACE}])|{_SPACE}+"
 )
 #: Words that one recursive query encodes, and tokens or words handled at once.
-_QUERY_WORDS = 20_000
-_CHUNK = 300_000
+_QUERY_WORDS = 10_000
+_CHUNK = 150_000
 #: Encoded words a partition keeps, and the bytes beyond which a word is merged with a heap:
 #: the query takes one step for each contraction, which long runs of one kind of character would square.
 _KEPT_WORDS = 400_000
