@@ -62,7 +62,8 @@ _LOOK_ALIKES = dict(zip("аеорсухіјѕԁһАВЕКМНОРСТХІЈЅο
 #: Full-width forms, which Unicode maps to ASCII, and characters without width.
 _WIDE, _NO_WIDTH = "\uff01-\uff5e", "\u00ad\u200b-\u200d\u2060\ufeff"
 _ODD = re.compile(f"[{_WIDE}{_NO_WIDTH}{''.join(_LOOK_ALIKES)}]")
-_WORDS = "|".join(_DIGITS)
+#: Case is ignored for ASCII letters only, so every match is a key of the digits.
+_WORDS = f"(?a:{'|'.join(_DIGITS)})"
 #: Without brackets, "at" counts only before a name that ends in one of these; others, like "on" or "is", are words.
 _SUFFIXES = "com|net|org|edu|gov|info|biz|dev|app|io|ai|eu|uk|us|ca|au|de|fr|es|it|nl|ch|pt|br|mx|jp|cn"
 _DISGUISE = re.compile(
@@ -73,14 +74,18 @@ _DISGUISE = re.compile(
     rf"|\bplus[\s-]+(?=(?:{_WORDS}|[0-9])\b)", re.I,
 )
 _BRACKETED = re.compile(r"[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]", re.I)
+_SPELLED_DOT = re.compile(r"dot(?<=\sdot)\s", re.I)
+#: A spelled digit belongs to a number only if a digit, a plus sign or another spelled digit is next to it.
+_SPELLED_DIGIT = re.compile(
+    rf"\b(?:{_WORDS}\b[\s().-]*+(?:[0-9]|{_WORDS}\b)|plus[\s-]+[0-9]\b)|[0-9+][\s().-]*+\b{_WORDS}\b", re.I
+)
 
 
 def _disguised(text: str) -> bool:
     """Whether the transducer could find anything to rewrite into an identifier."""
     if not text.isascii() and _ODD.search(text) or _BRACKETED.search(text):
         return True
-    lower = text.lower()
-    return " dot " in lower or sum(lower.count(word) for word in _DIGITS) >= 8
+    return bool(_SPELLED_DOT.search(text) or _SPELLED_DIGIT.search(text))
 
 
 def _rewritten(match: re.Match) -> str:

@@ -43,12 +43,17 @@ def test_plain_spans_on_random_pieces():
     ("call plus four nine three zero one two three four five six", "phone", "plus four nine three zero one two three four five six"),
     ("four one one one one one one one one one one one one one one one now", "card", "four one one one one one one one one one one one one one one one"),
     ("host ten at 10 dot 0 dot 0 dot 12 up", "ip", "10 dot 0 dot 0 dot 12"),
+    ("+1 555 zero one two three 4567", "phone", "+1 555 zero one two three 4567"),
+    ("+1 (555) 010 three 567", "phone", "+1 (555) 010 three 567"),
+    ("4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
+    ("at 192.168.one.7 now", "ip", "192.168.one.7"),
+    ("bo\tat\texample\tdot\torg", "email", "bo\tat\texample\tdot\torg"),
 ])
 def test_disguised_identifiers(text, kind, part):
     assert [(s.kind, text[s.start:s.end]) for s in find_personal_data(text)] == [(kind, part)]
 
 
-@pytest.mark.parametrize("text", ["", "Look at the dot on one of two maps at home.", "one two three four five six seven eight", "Привет, как дела?", "v1.2.3 @home"])
+@pytest.mark.parametrize("text", ["", "Look at the dot on one of two maps at home.", "one two three four five six seven eight", "Привет, как дела?", "v1.2.3 @home", "ſix ſeven dot 1 fıve"])
 def test_clean_texts(text):
     assert find_personal_data(text) == []
 
