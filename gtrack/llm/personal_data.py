@@ -64,11 +64,19 @@ _WIDE, _NO_WIDTH = "\uff01-\uff5e", "\u00ad\u200b-\u200d\u2060\ufeff"
 _ODD = re.compile(f"[{_WIDE}{_NO_WIDTH}{''.join(_LOOK_ALIKES)}]")
 #: Case is ignored for ASCII letters only, so every match is a key of the digits.
 _WORDS = f"(?a:{'|'.join(_DIGITS)})"
-#: Without brackets, "at" counts only before a name that ends in one of these; others, like "on" or "is", are words.
+#: Without brackets, "at" counts only before a name with spelled dots. These suffixes end any name; all others do unless
+#: the name or the suffix is an ordinary word, as in "at the dot in" or "at noon dot and".
 _SUFFIXES = "com|net|org|edu|gov|info|biz|dev|app|io|ai|eu|uk|us|ca|au|de|fr|es|it|nl|ch|pt|br|mx|jp|cn"
+_NO_NAME = "the|a|an|this|that|each|every|any|some|no|one|another|which|my|your|his|her|its|our|their"
+_NO_SUFFIX = (
+    "the|an|and|or|but|on|of|if|up|he|she|we|they|you|for|from|with|was|were|are|has|had|that|this|then|when|where|which|who|not"
+    f"|{_WORDS}"
+)
+_NAME = r"[\w-]+(?:\s+dot\s+[\w-]+)*\s+dot\s+"
+_SPELLED_NAME = rf"{_NAME}(?:{_SUFFIXES})\b|(?!(?:{_NO_NAME})\s){_NAME}(?!(?:{_NO_SUFFIX})\b)[a-z]{{2,}}\b"
 _DISGUISE = re.compile(
     rf"(?P<odd>{_ODD.pattern})"
-    rf"|(?P<at>\s?[\[({{<]\s?(?:at|@)\s?[\])}}>]\s?|\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)*\s+dot\s+(?:{_SUFFIXES})\b))"
+    rf"|(?P<at>\s?[\[({{<]\s?(?:at|@)\s?[\])}}>]\s?|\s+at\s+(?={_SPELLED_NAME}))"
     r"|(?P<dot>\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\s+dot\s+)"
     rf"|\b(?P<digit>{_WORDS})\b(?:[\s-]+(?=(?:{_WORDS})\b))?"
     rf"|\bplus[\s-]+(?=(?:{_WORDS}|[0-9])\b)", re.I,

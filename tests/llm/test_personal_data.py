@@ -38,6 +38,9 @@ def test_plain_spans_on_random_pieces():
 @pytest.mark.parametrize("text, kind, part", [
     ("write to jane.doe (at) mail [dot] example (dot) com today", "email", "jane.doe (at) mail [dot] example (dot) com"),
     ("é: bob at example dot org, thanks", "email", "bob at example dot org"),
+    ("ola at any dot com", "email", "ola at any dot com"),
+    ("ola at firma dot se", "email", "ola at firma dot se"),
+    ("Ask raj at mail dot example dot in or call", "email", "raj at mail dot example dot in"),
     ("mаry＠example．com", "email", "mаry＠example．com"),
     ("ann\u200b@example.com!", "email", "ann\u200b@example.com"),
     ("call plus four nine three zero one two three four five six", "phone", "plus four nine three zero one two three four five six"),
@@ -53,7 +56,7 @@ def test_disguised_identifiers(text, kind, part):
     assert [(s.kind, text[s.start:s.end]) for s in find_personal_data(text)] == [(kind, part)]
 
 
-@pytest.mark.parametrize("text", ["", "Look at the dot on one of two maps at home.", "one two three four five six seven eight", "Привет, как дела?", "v1.2.3 @home", "ſix ſeven dot 1 fıve"])
+@pytest.mark.parametrize("text", ["", "Look at the dot on one of two maps at home.", "one two three four five six seven eight", "Привет, как дела?", "v1.2.3 @home", "Look at the dot in the middle.", "We stop at noon dot and leave.", "ſix ſeven dot 1 fıve"])
 def test_clean_texts(text):
     assert find_personal_data(text) == []
 
