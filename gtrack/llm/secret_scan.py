@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -23,9 +24,13 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+#: A key block may span lines, quoted or not. Other literals end with their line.
+_PEM = r"-----BEGIN [A-Z0-9 ]++-----(?:(?!-----)[\s\S])*+-----END [A-Z0-9 ]++-----"
 _PAIR = re.compile(
     r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+(?:=>|:=|[:=])[ \t]*+"""
-    r"""(?:(?P<quote>["'`])(?P<quoted>[^"'`\n\\]*+)(?P=quote)|(?P<bare>[^\s"'`,;(){}\[\]<>]++))""", re.A,
+    rf"""(?:(?:["'`]{{1,3}}|[|>][+-]?)?\s*+(?P<pem>{_PEM})"""
+    r"""|"(?P<double>(?:[^"\n\\]|\\.)*+)"|'(?P<single>(?:[^'\n\\]|\\.)*+)'|`(?P<back>(?:[^`\n\\]|\\.)*+)`"""
+    r"""|(?P<bare>[^\s"'`,;(){}\[\]<>]++))""", re.A,
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 #: How sensitive a name is by the words in it.
@@ -35,6 +40,7 @@ _SENSITIVE = {
     "api": 1, "key": 1, "encryption": 1, "client": 1, "session": 1,
 }
 _PLACEHOLDER = re.compile(r"(?i)^(?:\$|<|%|\{)|example|change_?me|placeholder|your[_-]|xxxx|^(?:none|null|true|false|undefined)$")
+_KEY_BLOCK = re.compile(r"\s*-----BEGIN ")
 _ENOUGH = 4.0
 
 
@@ -43,8 +49,8 @@ def _sensitivity(name: str) -> int:
 
 
 def _randomness(literal: str) -> float:
-    """Up to 3: bits per character over 1.5, for literals of 8 to 4,096 characters without spaces that mix digits and letters."""
-    if not 8 <= len(literal) <= 4096 or _PLACEHOLDER.search(literal) or " " in literal:
+    """Up to 3: bits per character over 1.5, for key blocks and literals of 8 or more characters without spaces that mix digits and letters."""
+    if len(literal) < 8 or _PLACEHOLDER.search(literal) or " " in literal and not _KEY_BLOCK.match(literal):
         return 0.0
     if not any(c.isdigit() for c in literal) or not any(c.isalpha() for c in literal):
         return 0.0
@@ -52,14 +58,22 @@ def _randomness(literal: str) -> float:
     return min(3.0, -sum(k / n * math.log2(k / n) for k in Counter(literal).values()) / 1.5)
 
 
+def _pairs(text: str) -> Iterator[re.Match]:
+    """Name-literal pairs, also those inside a quoted literal, such as a command's."""
+    at = 0
+    while pair := _PAIR.search(text, at):
+        yield pair
+        at = pair.end() if pair["bare"] or pair["pem"] else pair.start(pair.lastgroup)
+
+
 def _named_literals(text: str) -> list[Span]:
     """Spans of name-literal pairs whose literal reaches a sensitive name."""
     constants: dict[str, tuple[str, int, int]] = {}
     found = []
-    for pair in _PAIR.finditer(text):
-        name, literal = pair["name"], pair["quoted"] if pair["quote"] else pair["bare"]
+    for pair in _pairs(text):
+        name, literal = pair["name"], pair[pair.lastgroup]
         value = (literal, pair.start(), pair.end())
-        if not pair["quote"]:
+        if pair["bare"]:
             value = constants.get(literal, value)
         constants[name] = value
         sensitivity = _sensitivity(name)
@@ -78,7 +92,7 @@ def find_secrets(text: str) -> list[Span]:
     if "=" in text or ":" in text:
         added: list[Span] = []
         touching = sorted(spans, key=lambda s: s.start)
-        for span in dict.fromkeys(_named_literals(text)):
+        for span in sorted(set(_named_literals(text)), key=lambda s: (s.start, -s.end)):
             if not overlaps(touching, span.start, span.end) and not overlaps(added[-1:], span.start, span.end):
                 added.append(span)
         spans += added
