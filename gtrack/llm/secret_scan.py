@@ -30,8 +30,10 @@ _PAIR = re.compile(
     r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+(?:=>|:=|[:=])[ \t]*+"""
     rf"""(?:(?:["'`]{{1,3}}|[|>][+-]?)?\s*+(?P<pem>{_PEM})"""
     r"""|"(?P<double>(?:[^"\n\\]|\\.)*+)"|'(?P<single>(?:[^'\n\\]|\\.)*+)'|`(?P<back>(?:[^`\n\\]|\\.)*+)`"""
-    r"""|(?P<bare>[^\s"'`,;(){}\[\]<>]++))""", re.A,
+    r"""|(?P<bare>\$\{[^\s"'`{}]++\}|[^\s"'`,;(){}\[\]<>]++))""", re.A,
 )
+#: A name as a value: bare, $NAME, ${NAME} or ${NAME:-default}. Only those with a dollar sign may be quoted.
+_REFERENCE = re.compile(r"\$\{(?P<braced>[A-Za-z_][\w.-]*+)(?::[^}]*+)?\}|\$?(?P<name>[A-Za-z_][\w.-]*+)", re.A)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 #: How sensitive a name is by the words in it.
 _SENSITIVE = {
@@ -66,20 +68,46 @@ def _pairs(text: str) -> Iterator[re.Match]:
         at = pair.end() if pair["bare"] or pair["pem"] else pair.start(pair.lastgroup)
 
 
+def _last_part(name: str) -> str:
+    """The name without what qualifies it, marked by a leading dot."""
+    return "." + name.rpartition(".")[2]
+
+
+def _reached_sensitivity(names: set[str], sources: dict[str, set[str]]) -> dict[str, int]:
+    """For each name, how sensitive the most sensitive name is that takes its value, directly or through others."""
+    reached: dict[str, int] = {}
+    for name in sorted(names, key=_sensitivity, reverse=True):
+        waiting, sensitivity = [name], _sensitivity(name)
+        while waiting:
+            if (source := waiting.pop()) not in reached:
+                reached[source] = sensitivity
+                waiting += sources.get(source, ())
+    return reached
+
+
 def _named_literals(text: str) -> list[Span]:
-    """Spans of name-literal pairs whose literal reaches a sensitive name."""
-    constants: dict[str, tuple[str, int, int]] = {}
-    found = []
-    for pair in _pairs(text):
-        name, literal = pair["name"], pair[pair.lastgroup]
-        value = (literal, pair.start(), pair.end())
-        if pair["bare"]:
-            value = constants.get(literal, value)
-        constants[name] = value
-        sensitivity = _sensitivity(name)
-        if sensitivity >= 2 and (random := _randomness(value[0])) and sensitivity + random >= _ENOUGH:
-            found.append(Span("assign", value[1], value[2], plain=False))
-    return found
+    """Spans of name-literal pairs whose literal reaches a sensitive name, wherever in the text that name is assigned."""
+    pairs = list(_pairs(text))
+    names = {pair["name"] for pair in pairs}
+    sources: dict[str, set[str]] = {}
+    for name in names:
+        sources.setdefault(_last_part(name), set()).add(name)
+    literals = []
+    for pair in pairs:
+        literal = pair[pair.lastgroup]
+        reference = _REFERENCE.fullmatch(literal)
+        if reference and (pair["bare"] or literal.startswith("$")):
+            source = reference["braced"] or reference["name"]
+            source = source if source in names else _last_part(source)
+            if source in names or source in sources:
+                sources.setdefault(pair["name"], set()).add(source)
+                continue
+        literals.append((pair["name"], literal, pair.span()))
+    reached = _reached_sensitivity(names, sources)
+    return [
+        Span("assign", *span, plain=False) for name, literal, span in literals
+        if reached[name] >= 2 and (random := _randomness(literal)) and reached[name] + random >= _ENOUGH
+    ]
 
 
 def find_secrets(text: str) -> list[Span]:
