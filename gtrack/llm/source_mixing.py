@@ -3,9 +3,9 @@
 Every source gets a word budget: its weight's share of the whole mix, at most
 ``max_epochs`` times its size. Whole passes over the source fill the budget as
 far as they go. What is left is a subset-sum problem over the source's
-histogram of document lengths, solved per source by taking each length in
-proportion, then large documents, then a bounded-knapsack dynamic program over
-the last few thousand words. The documents to take of each length are the ones
+histogram of document lengths, solved per source by taking documents of all
+lengths in proportion, then a bounded-knapsack dynamic program over the last
+few thousand words, or more where documents are long. The documents to take of each length are the ones
 with the smallest seeded hashes, so reruns agree.
 """
 
@@ -22,8 +22,10 @@ from gtrack.plans.ranking import global_rank
 from gtrack.plans.workspace import cut_lineage, written_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Words of budget handed to the dynamic program, whose table has one bit for each.
+#: Words of budget handed to the dynamic program at least, whose table has two bits for each.
 PROGRAM_WORDS = 8192
+#: The program can also hold this many of a source's shortest documents, so that few long ones are combined freely.
+_PROGRAM_DOCS = 16
 #: A draw is a 64-bit hash; its top bits deal the documents of one length into blocks.
 _BLOCK_BITS = 12
 
@@ -66,34 +68,52 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     return ranked.select("_source", "source_size", target.alias("target"))
 
 
+def _words(counts: dict[int, int]) -> int:
+    return sum(size * n for size, n in counts.items())
+
+
+def _in_proportion(counts: dict[int, int], words: int) -> dict[int, int]:
+    """Documents of at most ``words`` words in all, with each length's share handed on to the next shorter one where it is no whole document."""
+    total, due, taken = _words(counts), 0, {}
+    for size in sorted(counts, reverse=True):
+        due += size * counts[size] * words
+        taken[size] = min(counts[size], due // (size * total))
+        due -= taken[size] * size * total
+    return taken
+
+
+def _shortest(counts: dict[int, int], docs: int) -> int:
+    """Words of the ``docs`` shortest documents."""
+    words = 0
+    for size in sorted(counts):
+        words += size * min(docs, counts[size])
+        docs -= min(docs, counts[size])
+    return words
+
+
 def fit_budget(counts: dict[int, int], budget: int, program_words: int = PROGRAM_WORDS) -> dict[int, int]:
     """How many documents of each length to take so that their words come as near ``budget`` as can be found.
 
-    ``counts`` has the number of documents by length. Lengths are taken in
+    ``counts`` has the number of documents by length. Documents are taken in
     proportion first, so the choice follows the source's own mix of lengths,
-    and an exact program settles the last ``program_words``.
+    and an exact program settles the rest: ``program_words``, or more where
+    the documents left are too long to fill that.
     """
     counts = {size: n for size, n in counts.items() if size > 0}
-    total = sum(size * n for size, n in counts.items())
+    total = _words(counts)
     if budget <= 0 or not total:
         return {}
     if budget >= total:
         return dict(counts)
-    taken = {size: n * max(0, budget - program_words) // total for size, n in counts.items()}
-    rest = budget - sum(size * n for size, n in taken.items())
-    for size in sorted(counts, reverse=True):
-        if rest <= program_words:
+    program_words = max(1, program_words, _shortest(counts, _PROGRAM_DOCS))
+    while True:
+        taken = _in_proportion(counts, max(0, budget - program_words))
+        left, rest = {size: n - taken[size] for size, n in counts.items()}, budget - _words(taken)
+        if program_words >= budget or _words({size: n for size, n in left.items() if size <= program_words}) >= rest:
             break
-        more = min(counts[size] - taken[size], (rest - program_words + size - 1) // size, rest // size)
-        taken[size] += more
-        rest -= more * size
-    if rest > program_words:  # only documents longer than the rest are left
-        over = min((s for s in counts if s > rest and taken[s] < counts[s]), default=None)
-        if over is not None and over - rest < rest:
-            taken[over] += 1
-    else:
-        for size, n in _nearest_subset({s: n - taken[s] for s, n in counts.items()}, rest).items():
-            taken[size] += n
+        program_words *= 2
+    for size, n in _nearest_subset(left, rest).items():
+        taken[size] += n
     return {size: n for size, n in taken.items() if n}
 
 
@@ -102,14 +122,19 @@ def _nearest_subset(counts: dict[int, int], budget: int) -> dict[int, int]:
 
     Bit ``n`` of ``sums`` says whether some choice has ``n`` words. Counts are
     dealt in lots of 1, 2, 4, ..., so any number up to a count can be made.
+    The documents that fill the budget in proportion come first, and the
+    choice uses as few of the others as it can.
     """
     steps, sums, full = [], 1, (1 << (2 * budget + 1)) - 1
-    for size in sorted((s for s in counts if s <= 2 * budget), reverse=True):
-        left, lot = min(counts[size], 2 * budget // size), 1
+    first = _in_proportion(counts, min(budget, _words(counts)))
+    for size, n in [*first.items(), *((size, counts[size] - first[size]) for size in sorted(counts))]:
+        left, lot = min(n, 2 * budget // size), 1
         while left and not sums >> budget & 1:
             lot = min(lot, left)
-            steps.append((size, lot, sums))
-            sums |= sums << size * lot & full
+            grown = sums | sums << size * lot & full
+            if grown != sums:
+                steps.append((size, lot, sums))
+            sums = grown
             left, lot = left - lot, lot * 2
     below, above = (sums & (1 << (budget + 1)) - 1).bit_length() - 1, sums >> budget
     at = budget + (above & -above).bit_length() - 1 if above else below

@@ -72,5 +72,22 @@ def test_small_program_still_fills_a_large_budget():
         assert sum(s * n for s, n in fit_budget(counts, budget, program_words=600).items()) == budget
 
 
+def test_short_and_long_documents_are_taken_alike():
+    rng = random.Random(5)
+    counts = {size: 1 for size in rng.sample(range(20, 900), 500)}
+    budget = sum(counts) * 4 // 5
+    taken = fit_budget(counts, budget)
+    assert sum(s * n for s, n in taken.items()) == budget
+    order = sorted(counts)
+    for at in range(0, 500, 100):
+        assert 70 <= sum(taken.get(s, 0) for s in order[at:at + 100]) <= 90
+
+
+def test_few_long_documents_are_combined_freely():
+    assert fit_budget({60_000: 1, 50_000: 1, 49_999: 1}, 100_000) == {50_000: 1, 49_999: 1}
+    assert fit_budget({1_000_000: 1} | {s: 1 for s in range(100, 500)}, 1_000_100) == {1_000_000: 1, 100: 1}
+    assert sum(s * n for s, n in fit_budget({10_000: 1, 30: 100}, 12_010).items()) == 12_010
+
+
 def test_empty_table(documents):
     assert mix_sources(documents([])).count() == 0
