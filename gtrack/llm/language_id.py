@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from gtrack.plans.workspace import written_table
 
-#: Documents per language the trigram model is fitted on, and languages, at most.
+#: Documents per language the trigram model is fitted on, at most.
 TRAINING_DOCS = 1000
-MAX_LANGUAGES = 200
 UNKNOWN = "und"
 _BUCKETS = 1 << 15
 _CHARS = 1 << 20
@@ -33,6 +32,8 @@ _EVIDENCE_TRIGRAMS = 40
 _DECLARED_RIGHT = 0.8
 #: Documents' worth of trust that a level of the host hierarchy puts in the level above.
 _PRIOR_DOCS = 10.0
+#: A document's share in a language that no number of documents adds up to anything.
+_NO_SHARE = 1e-12
 
 
 def _trigrams(text: str | None) -> np.ndarray:
@@ -49,11 +50,15 @@ def _trigrams(text: str | None) -> np.ndarray:
     return np.concatenate(codes) if codes else np.zeros(0, np.int64)
 
 
+def _main_language(declared: Column) -> Column:
+    """``en`` for ``en-US`` and ``EN_gb``. Private names, which start with x or i and a hyphen, keep their next part."""
+    return F.regexp_extract(F.lower(F.trim(declared)), r"^(?:[xi]-)?[\p{L}\p{M}\p{N}]+", 0)
+
+
 def fit_trigrams(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-likelihood of every trigram bucket in each, from documents with a declared language."""
     declared = docs.where(F.trim("declared") != "")
-    common = declared.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES)
-    sizes = {r["declared"]: r["count"] for r in common.collect()}
+    sizes = {r["declared"]: r["count"] for r in declared.groupBy("declared").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return [], np.zeros((0, _BUCKETS), np.float32)
@@ -80,9 +85,14 @@ def fit_trigrams(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> tuple[l
     counted = sample.select("declared", "text").mapInPandas(count, "declared string, bucket long, n long")
     # At most one row for each language and bucket, whatever the size of the corpus.
     table = counted.groupBy("declared", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full((len(languages), _BUCKETS), 0.1)
-    np.add.at(counts, (table["declared"].map({x: i for i, x in enumerate(languages)}).to_numpy(int), table["bucket"].to_numpy(int)), table["n"].to_numpy(float))
-    return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    found = dict(iter(table.groupby("declared")))
+    likelihoods = np.empty((len(languages), _BUCKETS), np.float32)
+    for i, language in enumerate(languages):
+        counts = np.full(_BUCKETS, 0.1)
+        if language in found:
+            counts[found[language]["bucket"].to_numpy(int)] += found[language]["n"].to_numpy(float)
+        likelihoods[i] = np.log(counts / counts.sum())
+    return languages, likelihoods
 
 
 def _text_evidence(table: np.ndarray):
@@ -104,12 +114,26 @@ def _text_evidence(table: np.ndarray):
     return text_evidence
 
 
-def _posterior(evidence: Column) -> Column:
-    """Probabilities from log evidence."""
-    top = F.array_max(evidence)
-    odds = F.transform(evidence, lambda x: F.exp(x - top))
-    total = F.aggregate(odds, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(odds, lambda x: x / total)
+def _posterior(n: int):
+    wrong = np.log(max((1 - _DECLARED_RIGHT) / max(1, n - 1), 1e-9))
+
+    @F.pandas_udf("array<double>")
+    def posterior(texts: pd.Series, stated: pd.Series, priors: pd.Series) -> pd.Series:
+        """Probabilities from each text's evidence, the place of its declared language, from 1, or 0, and its host's prior."""
+        found = []
+        for text, place, prior in zip(texts, stated, priors):
+            if text is None or prior is None:
+                found.append(None)
+                continue
+            evidence = text + np.log(prior)
+            if place > 0:
+                evidence += wrong
+                evidence[int(place) - 1] += np.log(_DECLARED_RIGHT) - wrong
+            odds = np.exp(evidence - evidence.max())
+            found.append(odds / odds.sum())
+        return pd.Series(found, dtype=object)
+
+    return posterior
 
 
 def _levels(host: Column) -> list[Column]:
@@ -124,28 +148,26 @@ def _levels(host: Column) -> list[Column]:
 
 def _host_priors(scored: DataFrame, n: int) -> DataFrame:
     """``_host, _prior``: smoothed share of each language among the documents of every host."""
-    sums = [F.sum(F.get("_posterior", F.lit(i))).alias(f"_{i}") for i in range(n)]
-    hosts = written_table(
-        scored.groupBy("_host", "_domain", "_suffix").agg(*sums).select("_host", "_domain", "_suffix", F.array(*[
-            F.coalesce(f"_{i}", F.lit(0.0)) for i in range(n)
-        ]).alias("_posterior")), "language-hosts",
-    )
+    names = ["_host", "_domain", "_suffix"]
+    shares = scored.select(*names, F.posexplode("_posterior").alias("_at", "_share")).where(F.col("_share") > _NO_SHARE)
+    hosts = written_table(shares.groupBy(*names, "_at").agg(F.sum("_share").alias("_share")), "language-hosts")
 
     def level(*keys: str) -> DataFrame:
-        return hosts.groupBy(*keys).agg(*sums).select(*keys, F.array(*[f"_{i}" for i in range(n)]).alias("_own"))
-
-    def smoothed(own: Column, above: Column) -> Column:
-        total = F.aggregate(own, F.lit(0.0), lambda a, x: a + x) + _PRIOR_DOCS
-        return F.zip_with(own, above, lambda x, up: (x + _PRIOR_DOCS * up) / total)
-
-    whole = hosts.agg(*sums).first()
-    flat = F.array(*[F.lit(1.0 / n)] * n)
-    corpus = smoothed(F.array(*[F.lit(float(x or 0.0)) for x in whole]), flat)
-    suffixes = level("_suffix").select("_suffix", smoothed(F.col("_own"), corpus).alias("_above"))
-    domains = level("_domain", "_suffix").join(suffixes, "_suffix").select(
-        "_domain", "_suffix", smoothed(F.col("_own"), F.col("_above")).alias("_above")
-    )
-    priors = hosts.join(domains, ["_domain", "_suffix"]).select("_host", smoothed(F.col("_posterior"), F.col("_above")).alias("_prior"))
+        summed = hosts.groupBy(*keys, "_at").agg(F.sum("_share").alias("_share"))
+        return summed.groupBy(*keys).agg(
+            F.map_from_entries(F.collect_list(F.struct("_at", "_share"))).alias("_own"), F.sum("_share").alias("_docs")
+        )
+
+    def smoothed(above: Column) -> Column:
+        return F.transform(above, lambda up, i: (F.coalesce(F.try_element_at("_own", i), F.lit(0.0)) + _PRIOR_DOCS * up) / (F.col("_docs") + _PRIOR_DOCS))
+
+    whole = np.zeros(n)
+    for row in hosts.groupBy("_at").agg(F.sum("_share").alias("_share")).collect():
+        whole[row["_at"]] = row["_share"]
+    corpus = F.lit(((whole + _PRIOR_DOCS / n) / (whole.sum() + _PRIOR_DOCS)).tolist())
+    suffixes = level("_suffix").select("_suffix", smoothed(corpus).alias("_above"))
+    domains = level("_domain", "_suffix").join(suffixes, "_suffix").select("_domain", "_suffix", smoothed(F.col("_above")).alias("_above"))
+    priors = level(*names).join(domains, ["_domain", "_suffix"]).select("_host", smoothed(F.col("_above")).alias("_prior"))
     return written_table(priors, "language-priors")
 
 
@@ -155,30 +177,29 @@ def identify_languages(
 ) -> DataFrame:
     """``docs`` (``doc_id, text`` and any other columns) with ``language``, ``probability`` and ``accepted``.
 
-    ``declared`` names the column with the language the markup states, ``host``
-    the one with the address's host. Every row comes back. A text without
+    ``declared`` names the column with the language the markup states, of which
+    only the main language counts, ``host`` the one with the address's host. Every row comes back. A text without
     letters, an empty or a null one has language ``und``, is not accepted and
     has a null probability; so has every row where no document declares a
     language. Missing declarations and hosts leave the other evidence to
     decide. Columns with the names of the results are replaced.
     """
     docs = docs.drop("language", "probability", "accepted")
-    evidence = docs.withColumn("_declared", F.lower(F.trim(declared)))
+    evidence = docs.withColumn("_declared", _main_language(F.col(declared)))
     languages, table = fit_trigrams(evidence.select("doc_id", "text", F.col("_declared").alias("declared")), training_docs)
     n = len(languages)
     if not n:
         return docs.select("*", F.lit(UNKNOWN).alias("language"), F.lit(None).cast("double").alias("probability"), F.lit(False).alias("accepted"))
     names = F.array(*[F.lit(x) for x in languages])
-    wrong = (1 - _DECLARED_RIGHT) / max(1, n - 1)
-    stated = F.transform(names, lambda x: F.when(F.col("_declared").isin(languages), F.when(x == F.col("_declared"), F.log(F.lit(_DECLARED_RIGHT))).otherwise(float(np.log(max(wrong, 1e-9))))).otherwise(0.0))
     host_levels = dict(zip(("_host", "_domain", "_suffix"), _levels(F.col(host).cast("string"))))
-    scored = evidence.withColumns(host_levels).withColumn("_text", _text_evidence(table)("text"))
+    scored = evidence.withColumns(host_levels).withColumn("_text", _text_evidence(table)("text")).withColumn(
+        "_stated", F.coalesce(F.array_position(names, F.col("_declared")), F.lit(0))
+    )
+    posterior = _posterior(n)
     known = scored.where(F.col("_text").isNotNull()).select(
-        "_host", "_domain", "_suffix", _posterior(F.zip_with("_text", stated, lambda a, b: a + b)).alias("_posterior")
+        "_host", "_domain", "_suffix", posterior("_text", "_stated", F.lit([1.0] * n)).alias("_posterior")
     )
-    fused = scored.join(_host_priors(known, n), "_host", "left").withColumn("_fused", _posterior(
-        F.zip_with(F.zip_with("_text", stated, lambda a, b: a + b), "_prior", lambda a, p: a + F.log(p))
-    ))
+    fused = scored.join(_host_priors(known, n), "_host", "left").withColumn("_fused", posterior("_text", "_stated", "_prior"))
     judged = fused.withColumn("probability", F.array_max("_fused"))
     return judged.select(
         *docs.columns,

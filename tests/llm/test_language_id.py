@@ -38,6 +38,31 @@ def test_address_and_markup_settle_a_short_text(spark):
     assert got[201] == "fr" and got[202] == "de"
 
 
+def test_regional_declarations_are_one_language(spark):
+    rng = random.Random(3)
+    stated = ["en", "en-US", "EN_gb", " en-au ", "de", "de-AT"]
+    rows = [(i, write(rng, x.strip()[:2].lower(), 30), x, None, 0) for i in range(240) for x in [stated[i % 6]]]
+    rows += [(300 + i, write(rng, "en", 8), None, None, 0) for i in range(20)]
+    got = identify_languages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.language for r in got} == {"en", "de"}
+    assert all(r.language == "en" and r.probability > 0.9 for r in got if r.doc_id >= 300)
+
+
+def test_rare_languages_among_many(spark):
+    rng = random.Random(4)
+    # Made-up languages, each with words of its own few letters.
+    names = [f"q{a}{b}" for a in "abcdefghijklmno" for b in "abcdefghijklmno"]
+    letters = {x: [chr(rng.randrange(0x4E00, 0x9000)) for _ in range(6)] for x in names}
+
+    def text(name):
+        return " ".join("".join(rng.choices(letters[name], k=4)) for _ in range(40))
+
+    rows = [(i, text(x), x, None, 0) for i, x in enumerate([*names, *names[:200]])]
+    rows += [(1000 + i, text(x), None, None, 0) for i, x in enumerate(names[200:])]
+    got = {r.doc_id: r.language for r in identify_languages(spark.createDataFrame(rows, DOCS)).where("doc_id >= 1000").collect()}
+    assert got == {1000 + i: x for i, x in enumerate(names[200:])}
+
+
 def test_no_declarations_and_clashing_columns(spark):
     rows = spark.createDataFrame([(1, "some text", None, "s", 0), (2, None, " ", None, 0)], DOCS).selectExpr("*", "7 as language")
     got = identify_languages(rows)
