@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gtrack.llm import (
-    byte_bpe, language_id, line_dedup, personal_data, secret_scan, simhash, source_mixing, text_spans, url_filter, vector_search,
+    byte_bpe, collocations, language_id, line_dedup, personal_data, secret_scan, simhash, source_mixing, text_spans, url_filter, vector_search,
 )
 
 
@@ -84,3 +84,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, how sure it is, and whether that suffices to keep the document."""
     languages = language_id.identify_languages(_table(spark, tables, "documents"))
     return languages.select("doc_id", "lang", "source", "language", "probability", "accepted")
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of two or three words that hold together best, for each language."""
+    return collocations.mine_collocations(_table(spark, tables, "documents"))
