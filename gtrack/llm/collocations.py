@@ -1,25 +1,24 @@
 """Mining phrases whose words belong together, by the stripes pattern.
 
-Every prefix, of one word or more, keys a stripe: a counter of the words that
-follow it. Tasks build stripes for their texts and merge them element by
-element. A merged stripe gives the phrases that extend its prefix, by its sum
-how often the prefix itself occurs, and the most frequent extension, which
-tells whether the prefix is only a part of a longer phrase.
-
-Stripes grow by one word at a time. A phrase can only be frequent if the
-phrases within it are, so longer stripes leave out what a bitmap of frequent
-phrases rules out. The bitmap has a fixed size; phrases that share a bit only
-cost time.
+Every prefix keys a stripe: a counter of the words that follow it. Tasks build
+stripes for their texts, and stripes merge element by element. A merged stripe
+holds the phrases that extend its prefix, each with its total as a prefix of
+longer phrases, and by its maximum tells whether the prefix is only a part of
+one of them.
+
+Prefixes grow by one word at a time. A phrase can only be frequent if the
+phrases within it are, so each step leaves out what a bitmap of the frequent
+phrases before it rules out. The bitmap has a fixed size; phrases that share a
+bit only cost time.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,83 +29,79 @@ UNKNOWN = "und"
 #: Punctuation and line ends cut a text into pieces; pieces are cut into words at spaces and tabs.
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _CUT = bytes.maketrans(_PIECE_ENDS + b"\t", b"\n" * len(_PIECE_ENDS) + b" ")
-_END = b"\n"
-#: Counts that a task holds before it passes its stripes on, and pairs of words it remembers the bitmap's answer for.
-_HELD = 400_000
+#: Bytes of text whose stripes a task builds at once; a longer piece stays whole.
+_CHUNK = 1 << 23
 _BITMAP = 1 << 27
 
 
-class _Frequent(dict):
-    """Remembers for phrases, as tuples of words, whether the bitmap holds their hash."""
-
-    def __init__(self, bitmap: np.ndarray):
-        super().__init__()
-        self.bitmap = bitmap
-
-    def __missing__(self, words: tuple[bytes, ...]) -> bool:
-        if len(self) > _HELD:
-            self.clear()
-        at = xxhash.xxh64_intdigest(b" ".join(words), 42) % _BITMAP
-        found = self[words] = _END not in words and bool(self.bitmap[at >> 6] >> np.uint64(at & 63) & np.uint64(1))
-        return found
-
-
-def _words(text: str | None) -> list[bytes]:
-    """The words of a text with A-Z in lower case, and ``_END`` at the end of every piece."""
-    cut = (text or "").encode("utf-8", "surrogatepass").lower().translate(_CUT)
-    return [word for word in cut.replace(_END, b" \n ").split(b" ") if word] + [_END]
+def _chunks(texts: list[str | None]) -> Iterator[pa.DictionaryArray]:
+    """The words of all texts with A-Z in lower case, a line end after every piece, and empty words between spaces."""
+    joined = "\n".join([text or "" for text in texts]).encode("utf-8", "surrogatepass").lower().translate(_CUT) + b"\n"
+    start = 0
+    while start < len(joined):
+        end = joined.find(b"\n", start + _CHUNK) + 1 or len(joined)
+        yield pa.array(joined[start:end].replace(b"\n", b" \n ").split(b" "), pa.binary()).dictionary_encode()
+        start = end
+
+
+def _known(hashes: np.ndarray, size: int, bitmap: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has the phrase of ``size`` words that starts at each place."""
+    n = len(hashes) - size + 1
+    mixed = hashes[:n]
+    for i in range(1, size):
+        mixed = (mixed << np.uint64(7) | mixed >> np.uint64(57)) ^ hashes[i:i + n]
+    at = mixed & np.uint64(_BITMAP - 1)
+    return bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1
+
+
+def _chunk_stripes(words: pa.DictionaryArray, size: int, bitmap: np.ndarray | None) -> tuple[pa.Array, pa.ListArray]:
+    """Prefixes of ``size - 1`` words, and the stripe of each."""
+    names, codes = words.dictionary, words.indices.to_numpy().astype(np.int64)
+    codes = codes[codes != pc.index(names, b"").as_py()]
+    inside = codes != pc.index(names, b"\n").as_py()
+    n = max(0, len(codes) - size + 1)
+    whole = np.logical_and.reduce([inside[i:i + n] for i in range(size)])
+    if bitmap is not None and n:
+        hashes = np.array([xxhash.xxh64_intdigest(name, 42) for name in names.to_pylist()], np.uint64)[codes]
+        parts = _known(hashes, size - 1, bitmap)
+        whole &= parts[:n] & parts[1:n + 1]
+    at = np.flatnonzero(whole)
+    firsts, prefix = at[:1], np.zeros(len(at), np.int64)
+    for i in range(size - 1):
+        _, first, prefix = np.unique(prefix * len(names) + codes[at + i], return_index=True, return_inverse=True)
+        firsts = at[first]
+    keys, counts = np.unique(prefix * len(names) + codes[at + size - 1], return_counts=True)
+    prefixes = [names.take(pa.array(codes[firsts + i])) for i in range(size - 1)]
+    joined = pc.binary_join_element_wise(*prefixes, b" ") if prefixes else pa.array([b""] * len(firsts), pa.binary())
+    items = pa.StructArray.from_arrays([names.take(pa.array(keys % len(names))).cast(pa.string()), pa.array(counts)], ["word", "n"])
+    offsets = np.searchsorted(keys // len(names), np.arange(len(firsts) + 1))
+    return joined.cast(pa.string()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
 def _stripes(docs: DataFrame, size: int, bitmap: np.ndarray | None) -> DataFrame:
-    """``lang, prefix, stripe``: counters of the word after each prefix of ``size - 1`` words, a null one for the piece's end."""
+    """``lang, prefix, stripe``: counters of the words after every prefix of ``size - 1`` words, one for each chunk of text."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    def stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = None if shared.value is None else _Frequent(shared.value)
-        stripes: dict = defaultdict(lambda: defaultdict(lambda: defaultdict(int)))
-
-        def built() -> Iterator[pa.RecordBatch]:
-            for lang, prefixes in stripes.items():
-                offsets = np.cumsum([0, *map(len, prefixes.values())])
-                follow = [None if word == _END else word for found in prefixes.values() for word in found]
-                counts = [n for found in prefixes.values() for n in found.values()]
-                items = pa.StructArray.from_arrays(
-                    [pa.array(follow, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], ["word", "n"]
-                )
-                names = [prefix if size == 2 else b" ".join(prefix) for prefix in prefixes]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * len(names), pa.string()), pa.array(names, pa.binary()).cast(pa.string()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items),
-                ], ["lang", "prefix", "stripe"])
-            stripes.clear()
-
-        held = 0
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
-                words, found = _words(text.as_py()), stripes[lang]
-                if size == 2:
-                    for prefix, word in zip(words, words[1:]):
-                        found[prefix][word] += 1
-                    found.pop(_END, None)
-                else:
-                    parts = [frequent[part] for part in zip(*[words[i:] for i in range(size - 1)])]
-                    whole = [a and b for a, b in zip(parts, parts[1:])]
-                    for phrase in compress(zip(*[words[i:] for i in range(size)]), whole):
-                        found[phrase[:-1]][phrase[-1]] += 1
-                held += len(words)
-                if held > _HELD:
-                    yield from built()
-                    held = 0
-        yield from built()
+            for lang in batch.column("lang").unique():
+                for words in _chunks(batch.filter(pc.equal(batch.column("lang"), lang)).column("text").to_pylist()):
+                    prefixes, stripes = _chunk_stripes(words, size, shared.value)
+                    langs = pa.array([lang.as_py()] * len(prefixes), pa.string())
+                    yield pa.RecordBatch.from_arrays([langs, prefixes, stripes], ["lang", "prefix", "stripe"])
 
     kind = "lang string, prefix string, stripe array<struct<word: string, n: bigint>>"
-    return docs.select("text", "lang").mapInArrow(stripe, kind)
+    return docs.select("text", "lang").mapInArrow(build, kind)
 
 
 def _frequent_bitmap(phrases: DataFrame) -> np.ndarray:
     """Bits at the hashes of all phrases: at most ``_BITMAP / 64`` rows reach the driver, however many phrases there are."""
-    at = F.pmod(F.xxhash64("phrase"), F.lit(_BITMAP))
-    bits = phrases.select(F.floor(at / 64).alias("at"), F.expr("shiftleft(1L, cast(pmod(xxhash64(phrase), 64) as int))").alias("bit"))
+    mixed = F.aggregate(
+        F.split("phrase", " "), F.lit(0).cast("long"),
+        lambda h, word: F.shiftleft(h, 7).bitwiseOR(F.shiftrightunsigned(h, 57)).bitwiseXOR(F.xxhash64(word)),
+    )
+    placed = phrases.select(mixed.bitwiseAND(F.lit(_BITMAP - 1)).alias("_at"))
+    bits = placed.select(F.shiftright("_at", 6).alias("at"), F.expr("shiftleft(1L, cast(_at & 63 as int))").alias("bit"))
     table = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(_BITMAP // 64, np.uint64)
     bitmap[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
@@ -121,27 +116,21 @@ def _inner_phrases(words: Column, size: int, shortest: int) -> Column:
 
 
 def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """``lang, phrase, size, f`` of every word and frequent phrase, and ``lang, n``, the number of all words."""
+    """``lang, phrase, size, f`` of every frequent phrase, single words included, and ``lang, n``, the number of all words."""
     docs = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    levels, totals, bitmap = [], None, None
-    for size in range(2, max_words + 1):
+    phrases, totals, bitmap = None, None, None
+    for size in range(1, max_words + 1):
         items = _stripes(docs, size, bitmap).select("lang", "prefix", F.explode("stripe").alias("item"))
         merged = items.groupBy("lang", "prefix", F.col("item.word").alias("word")).agg(F.sum("item.n").alias("f"))
-        if size == 2:
-            merged = written_table(merged, "stripes")
-            words = merged.groupBy("lang", F.col("prefix").alias("phrase")).agg(F.sum("f").alias("f"))
-            words = written_table(words, "words")
-            totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-            levels.append(words.where(F.col("f") >= min_count).withColumn("size", F.lit(1)))
-        extended = merged.where(F.col("word").isNotNull() & (F.col("f") >= min_count)).select(
-            "lang", F.concat_ws(" ", "prefix", "word").alias("phrase"), "f", F.lit(size).alias("size")
+        if size == 1:
+            merged = written_table(merged, "words")
+            totals = merged.groupBy("lang").agg(F.sum("f").alias("n"))
+        frequent = merged.where(F.col("f") >= min_count).select(
+            "lang", F.concat_ws(" ", F.nullif("prefix", F.lit("")), "word").alias("phrase"), "f", F.lit(size).alias("size")
         )
-        levels.append(written_table(extended, "phrases"))
-        if size < max_words:
-            bitmap = _frequent_bitmap(levels[-1])
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.unionByName(level)
+        level = written_table(frequent, "phrases")
+        phrases = level if phrases is None else phrases.unionByName(level)
+        bitmap = _frequent_bitmap(level) if size < max_words else None
     return phrases, totals
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gtrack.llm import (
-    byte_bpe, collocations, language_id, line_dedup, personal_data, secret_scan, simhash, source_mixing, text_spans, url_filter, vector_search,
+    byte_bpe, collocations, language_id, line_dedup, personal_data, secret_scan, simhash, source_mixing, suffix_dedup, text_spans, url_filter, vector_search,
 )
 
 
@@ -89,3 +89,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """The phrases of two or three words that hold together best, for each language."""
     return collocations.mine_collocations(_table(spark, tables, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What all documents lose to passages of earlier ones, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(_table(spark, tables, "documents")).select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
