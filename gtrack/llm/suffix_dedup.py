@@ -148,7 +148,9 @@ def _sender(length: int, groups: int, crowded: np.ndarray):
                     gone = order[lost]
                     yield row(-1 - int(hashes[gone[0]] % np.uint64(groups)), docs[gone], at[gone], counts[gone])
                 kept = order[~lost]
-                bucket = ((hashes[kept] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+                # An anchor has the smallest hash around, so its high bits alone would favour the first groups.
+                spread = hashes[kept] * np.uint64(_BASE) >> np.uint64(32)
+                bucket = (spread * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
                 kept = kept[np.argsort(bucket, kind="stable")]
                 bucket = np.sort(bucket)
                 cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
