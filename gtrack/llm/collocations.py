@@ -32,6 +32,8 @@ _CUT = bytes.maketrans(_PIECE_ENDS + b"\t", b"\n" * len(_PIECE_ENDS) + b" ")
 #: Bytes of text whose stripes a task builds at once; a longer piece stays whole.
 _CHUNK = 1 << 23
 _BITMAP = 1 << 27
+#: Parts that the phrases of a language are ranked in before the best of all parts are.
+_PARTS = 64
 
 
 def _chunks(texts: list[str | None]) -> Iterator[pa.DictionaryArray]:
@@ -169,8 +171,11 @@ def mine_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
         "_below": (exact("l", 19) * exact("r", 19)).cast("decimal(38,0)"),
     }).withColumn("score", F.expr("_above div _below"))
     weakest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("_cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
-    ranked = weakest.select("lang", "phrase", "a", "_cut.l", "_cut.r", "_cut.score").withColumn("rank", F.row_number().over(order))
+    order = F.desc("score"), F.desc("a"), F.asc("phrase")
+    found = weakest.select("lang", "phrase", "a", "_cut.l", "_cut.r", "_cut.score", F.pmod(F.hash("phrase"), F.lit(_PARTS)).alias("_part"))
+    # The best of each part come first, so that a large language doesn't rank all its phrases in one task.
+    best = found.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "_part").orderBy(*order))).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     return ranked.where(F.col("rank") <= top).join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )
