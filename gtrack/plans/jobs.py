@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gtrack import schemas as S
+from gtrack.operators import calling as CL
 from gtrack.operators import coverage as CO
 from gtrack.operators import dictionaries as D
+from gtrack.operators import duplicates as DU
 from gtrack.operators import graph as GR
+from gtrack.operators import normal_form as NF
 from gtrack.operators import recalibration as BQ
 from gtrack.operators import sequences as SQ
 from gtrack.operators import variants as VA
@@ -189,6 +192,13 @@ def dedupe_alignment_records(spark: SparkSession, root: str, track: str | None =
     return spark.read.parquet(track)
 
 
+def mark_duplicate_reads(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The alignment track with duplicates marked anew, written to ``target`` or a fresh track in the shared folder."""
+    target = target or W.scratch_path(spark, "marked-alignments")
+    WR.write_track(DU.mark_duplicates(TR.normalize_alignments(Tables(spark, root).alignments_stored(), with_sample=True)), target)
+    return TR.read_track(spark, target, S.ALIGNMENT)
+
+
 def mate_pair_consistency(spark: SparkSession, root: str) -> DataFrame:
     return R.mate_pair_consistency(Tables(spark, root).alignments())
 
@@ -422,6 +432,29 @@ def variant_reference_check(spark: SparkSession, root: str) -> DataFrame:
     return VA.variant_reference_check(t.variants(), t.fragments())
 
 
+def merge_variant_calls(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The variant track and all VCF files as one track at ``target``, each change once and in its leftmost, shortest form.
+
+    Malformed lines go to a quarantine inside the track's folder. Without a
+    ``target``, the track is a fresh one in the shared folder.
+    """
+    t = Tables(spark, root)
+    called, malformed = VCF.parse_vcf(t.lines("vcf_lines"))
+    target = target or W.scratch_path(spark, "merged-variants")
+    merged = NF.merge_variants(t.variants(), called, t.fragments())
+    WR.write_track(merged, target, malformed)
+    return spark.read.schema(merged.schema).parquet(target).select(*merged.columns)
+
+
+def call_sample_variants(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Single-base variants of every sample, written as a variant track to ``target`` or a fresh one in the shared folder."""
+    t = Tables(spark, root)
+    called = CL.call_variants(TR.normalize_alignments(t.alignments_stored().distinct(), with_sample=True), t.fragments())
+    target = target or W.scratch_path(spark, "sample-variants")
+    WR.write_track(called, target)
+    return spark.read.schema(called.schema).parquet(target).select(*called.columns)
+
+
 def contig_sequences(spark: SparkSession, root: str) -> DataFrame:
     return SQ.contig_sequences(Tables(spark, root).fragments())
 

@@ -99,8 +99,8 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
-def normalize_alignments(stored: DataFrame) -> DataFrame:
-    """Stored alignment rows to canonical rows: one row each, repeats kept."""
+def normalize_alignments(stored: DataFrame, with_sample: bool = False) -> DataFrame:
+    """Stored alignment rows to canonical rows: one row each, repeats kept; if asked, with their ``sample``."""
     return stored.select(
         F.col("readName").alias("read_name"),
         pack_flags_expr().alias("flag"),
@@ -116,6 +116,7 @@ def normalize_alignments(stored: DataFrame) -> DataFrame:
         F.col("qual"),
         _empty_to_null(F.col("recordGroupName")).alias("read_group"),
         F.col("contigLength").cast("long").alias("contig_length"),
+        *([F.col("recordGroupSample").alias("sample")] if with_sample else []),
     )
 
 
