@@ -27,8 +27,8 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|{_SPACE}+(?![^{_SPACE}])|{_SPACE}+"
 )
-#: Words that one recursive query encodes, and tokens or words handled at once.
-_QUERY_WORDS = 10_000
+#: Steps times tokens that one recursive query may hold, as it keeps every step; and tokens or words handled at once.
+_QUERY_ROWS = 1_000_000
 _CHUNK = 150_000
 #: Encoded words a partition keeps, and the bytes beyond which a word is merged with a heap:
 #: the query takes one step for each contraction, which long runs of one kind of character would square.
@@ -127,8 +127,11 @@ class Codec:
                 self.known[word] = np.array(merge_long(raw, self.ranks), np.int32).tobytes()
             else:
                 short.append(word)
-        for at in range(0, len(short), _QUERY_WORDS):
-            self._encode_new(short[at:at + _QUERY_WORDS])
+        # A word takes at most one step for each of its bytes.
+        part = np.cumsum([len(word.encode()) ** 2 for word in short]) // _QUERY_ROWS
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+        for start, end in zip(cuts, cuts[1:]):
+            self._encode_new(short[start:end])
         return [self.known[word] for word in words]
 
     def decode(self, tokens: np.ndarray, lengths: np.ndarray) -> list[bytes]:

@@ -51,8 +51,11 @@ def _trigrams(text: str | None) -> np.ndarray:
 
 
 def _main_language(declared: Column) -> Column:
-    """``en`` for ``en-US`` and ``EN_gb``. Private names, which start with x or i and a hyphen, keep their next part."""
-    return F.regexp_extract(F.lower(F.trim(declared)), r"^(?:[xi]-)?[\p{L}\p{M}\p{N}]+", 0)
+    """``en`` for ``en-US`` and ``EN_gb``; empty for what isn't a language code.
+
+    Codes have two or three letters. Private names, which start with x or i and a hyphen, keep their next part.
+    """
+    return F.regexp_extract(F.lower(F.trim(declared)), r"^(?:[a-z]{2,3}|[xi]-[a-z0-9]{1,8})(?![^-_])", 0)
 
 
 def fit_trigrams(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> tuple[list[str], np.ndarray]:
@@ -95,45 +98,28 @@ def fit_trigrams(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> tuple[l
     return languages, likelihoods
 
 
-def _text_evidence(table: np.ndarray):
-    shared = np.ascontiguousarray(table.T)
+def _text_posterior(table: np.ndarray):
+    shared, n = np.ascontiguousarray(table.T), len(table)
+    trust = np.log(_DECLARED_RIGHT / max((1 - _DECLARED_RIGHT) / max(1, n - 1), 1e-9))
 
     @F.pandas_udf("array<double>")
-    def text_evidence(texts: pd.Series) -> pd.Series:
-        """Log-likelihood of each text in each language, up to a constant; null without letters."""
+    def text_posterior(texts: pd.Series, stated: pd.Series) -> pd.Series:
+        """Probability of each language by the text and the place of its declared language, from 1, or 0; null without letters."""
         found = []
-        for text in texts:
+        for text, place in zip(texts, stated):
             codes = _trigrams(text)
             if len(codes) < 1:
                 found.append(None)
                 continue
             mean = (np.bincount(codes, minlength=_BUCKETS) @ shared if len(codes) > _BUCKETS else shared[codes].sum(axis=0, dtype=np.float64)) / len(codes)
-            found.append((mean - mean.max()) * min(len(codes) / 3, _EVIDENCE_TRIGRAMS))
-        return pd.Series(found, dtype=object)
-
-    return text_evidence
-
-
-def _posterior(n: int):
-    wrong = np.log(max((1 - _DECLARED_RIGHT) / max(1, n - 1), 1e-9))
-
-    @F.pandas_udf("array<double>")
-    def posterior(texts: pd.Series, stated: pd.Series, priors: pd.Series) -> pd.Series:
-        """Probabilities from each text's evidence, the place of its declared language, from 1, or 0, and its host's prior."""
-        found = []
-        for text, place, prior in zip(texts, stated, priors):
-            if text is None or prior is None:
-                found.append(None)
-                continue
-            evidence = text + np.log(prior)
+            evidence = mean * min(len(codes) / 3, _EVIDENCE_TRIGRAMS)
             if place > 0:
-                evidence += wrong
-                evidence[int(place) - 1] += np.log(_DECLARED_RIGHT) - wrong
+                evidence[int(place) - 1] += trust
             odds = np.exp(evidence - evidence.max())
             found.append(odds / odds.sum())
         return pd.Series(found, dtype=object)
 
-    return posterior
+    return text_posterior
 
 
 def _levels(host: Column) -> list[Column]:
@@ -192,17 +178,14 @@ def identify_languages(
         return docs.select("*", F.lit(UNKNOWN).alias("language"), F.lit(None).cast("double").alias("probability"), F.lit(False).alias("accepted"))
     names = F.array(*[F.lit(x) for x in languages])
     host_levels = dict(zip(("_host", "_domain", "_suffix"), _levels(F.col(host).cast("string"))))
-    scored = evidence.withColumns(host_levels).withColumn("_text", _text_evidence(table)("text")).withColumn(
-        "_stated", F.coalesce(F.array_position(names, F.col("_declared")), F.lit(0))
-    )
-    posterior = _posterior(n)
-    known = scored.where(F.col("_text").isNotNull()).select(
-        "_host", "_domain", "_suffix", posterior("_text", "_stated", F.lit([1.0] * n)).alias("_posterior")
-    )
-    fused = scored.join(_host_priors(known, n), "_host", "left").withColumn("_fused", posterior("_text", "_stated", "_prior"))
-    judged = fused.withColumn("probability", F.array_max("_fused"))
+    stated = F.coalesce(F.array_position(names, F.col("_declared")), F.lit(0))
+    scored = evidence.withColumns(host_levels).withColumn("_posterior", _text_posterior(table)("text", stated))
+    known = scored.where(F.col("_posterior").isNotNull()).select(*host_levels, "_posterior")
+    fused = scored.join(_host_priors(known, n), "_host", "left").withColumn("_fused", F.zip_with("_posterior", "_prior", lambda own, share: own * share))
+    most, total = F.array_max("_fused"), F.aggregate("_fused", F.lit(0.0), lambda total, share: total + share)
+    judged = fused.withColumn("probability", most / total)
     return judged.select(
         *docs.columns,
-        F.coalesce(F.get(names, (F.array_position("_fused", F.col("probability")) - 1).cast("int")), F.lit(UNKNOWN)).alias("language"),
+        F.coalesce(F.get(names, (F.array_position("_fused", most) - 1).cast("int")), F.lit(UNKNOWN)).alias("language"),
         "probability", F.coalesce(F.col("probability") >= min_probability, F.lit(False)).alias("accepted"),
     )

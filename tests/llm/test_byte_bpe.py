@@ -2,6 +2,7 @@
 
 import base64
 import os
+import random
 
 import tiktoken
 
@@ -33,6 +34,14 @@ def test_equals_the_library_and_decodes_to_the_text(spark, documents, prose, dat
         assert bytes(got[i].decoded).decode() == (text or "")
 
 
+def test_many_long_words_without_spaces(spark, documents):
+    draw = random.Random(1)
+    texts = [".".join("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(60)) for _ in range(500)) for _ in range(8)]
+    got = {r.doc_id: r.ids for r in byte_bpe.encode_documents(documents(list(enumerate(texts))), jobs.rank_file()).collect()}
+    codec = library()
+    assert [got[i] for i in range(8)] == [codec.encode_ordinary(text) for text in texts]
+
+
 def test_heap_and_query_agree():
     with open(jobs.rank_file(), "rb") as file:
         codec = byte_bpe.Codec(file.read())
