@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -110,6 +111,18 @@ def _named_literals(text: str) -> list[Span]:
     ]
 
 
+def _joined(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of what the spans cover, overlapping ones as one."""
+    starts, ends = [], []
+    for span in sorted(spans, key=lambda s: s.start):
+        if ends and span.start < ends[-1]:
+            ends[-1] = max(ends[-1], span.end)
+        else:
+            starts.append(span.start)
+            ends.append(span.end)
+    return starts, ends
+
+
 def find_secrets(text: str) -> list[Span]:
     """Spans by start, then by kind. The method adds only what no plain pattern touches."""
     spans = []
@@ -119,9 +132,10 @@ def find_secrets(text: str) -> list[Span]:
     spans += [Span("hex", *m.span()) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
         added: list[Span] = []
-        touching = sorted(spans, key=lambda s: s.start)
+        starts, ends = _joined(spans)
         for span in sorted(set(_named_literals(text)), key=lambda s: (s.start, -s.end)):
-            if not overlaps(touching, span.start, span.end) and not overlaps(added[-1:], span.start, span.end):
+            before = bisect_left(starts, span.end)
+            if not (before and ends[before - 1] > span.start) and not overlaps(added[-1:], span.start, span.end):
                 added.append(span)
         spans += added
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))

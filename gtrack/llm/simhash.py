@@ -102,10 +102,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group of near duplicates, with all their columns.
+    """One row of ``docs`` for each group of near duplicates, with all its columns.
 
-    Where an id is repeated, one of its rows stays. Rows without an id go.
+    It is the one with the smallest ``doc_id``; rows without an id come last.
+    Rows with the same id but different texts are documents of their own.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text"))
+    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text"), shingle_words, max_distance)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

@@ -30,8 +30,12 @@ TRAINING_ROWS = 20_000
 _FEATURES = (
     "_length", "_depth", "_digit_ratio", "_entropy", "_parameters", "_suffix_length", "_suffix_pages", "_suffix_blocked",
 )
+#: Folds that labelled hosts are dealt into.
+_FOLDS = 5
 #: Weight of the overall share of blocked URLs in a suffix's own.
 _PRIOR_ROWS = 20
+#: Fewest URLs in a leaf, so that trees don't learn single mislabelled ones.
+_LEAF_ROWS = 20
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -72,19 +76,24 @@ def _lexical(pages: DataFrame) -> DataFrame:
 
 
 def _with_suffix_statistics(urls: DataFrame) -> DataFrame:
-    """Pages of each suffix, and its smoothed share of blocked ones; a labelled URL doesn't count in its own share."""
+    """Pages of each suffix, and its smoothed share of blocked ones.
+
+    Labelled hosts are dealt into folds, and a labelled URL's share comes from
+    the other folds, so that it doesn't give away the URL's own label.
+    """
+    fold = F.when(F.col("_label").isNotNull(), F.pmod(F.xxhash64("host"), F.lit(_FOLDS)).cast("int"))
+    urls = urls.withColumn("_fold", fold)
+    by_fold = lambda column: F.array(*[F.coalesce(F.sum(F.when(F.col("_fold") == i, F.col(column))), F.lit(0.0)) for i in range(_FOLDS)])
     table = written_table(
-        urls.groupBy("_suffix").agg(
-            F.count(F.lit(1)).alias("_pages"), F.count("_label").alias("_labelled"),
-            F.coalesce(F.sum("_label"), F.lit(0.0)).alias("_blocked"),
+        urls.withColumn("_one", F.lit(1.0)).groupBy("_suffix").agg(
+            F.count(F.lit(1)).alias("_pages"), by_fold("_one").alias("_labelled"), by_fold("_label").alias("_blocked"),
         ), "url-suffixes",
     )
-    labelled, blocked = table.agg(F.sum("_labelled"), F.sum("_blocked")).first()
+    whole = lambda column: F.aggregate(column, F.lit(0.0), lambda total, n: total + n)
+    labelled, blocked = table.agg(F.sum(whole("_labelled")), F.sum(whole("_blocked"))).first()
     overall = (blocked or 0.0) / labelled if labelled else 0.0
-    own = F.col("_label").isNotNull().cast("int")
-    share = (F.col("_blocked") - F.coalesce("_label", F.lit(0.0)) + overall * _PRIOR_ROWS) / (
-        F.col("_labelled") - own + _PRIOR_ROWS
-    )
+    others = lambda column: whole(column) - F.coalesce(F.get(column, F.col("_fold")), F.lit(0.0))
+    share = (others("_blocked") + overall * _PRIOR_ROWS) / (others("_labelled") + _PRIOR_ROWS)
     return urls.join(table, "_suffix", "left").withColumns({
         "_suffix_length": F.length("_suffix").cast("double"), "_suffix_pages": F.log1p("_pages"), "_suffix_blocked": share,
     })
@@ -109,7 +118,7 @@ def judge_urls(
     sample = cut_lineage(labelled.orderBy("_draw").limit(training_rows).coalesce(2))
     if sample.select("_label").distinct().count() == 2:
         trees = GBTClassifier(
-            featuresCol="_features", labelCol="_label", maxDepth=4, maxIter=20, seed=seed,
+            featuresCol="_features", labelCol="_label", maxDepth=4, maxIter=20, minInstancesPerNode=_LEAF_ROWS, seed=seed,
         ).fit(sample)
         urls = trees.transform(urls).withColumn("_block", vector_to_array("probability")[1])
     else:

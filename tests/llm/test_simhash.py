@@ -59,3 +59,10 @@ def test_every_close_pair_is_joined(spark):
 def test_empty_table(documents):
     assert near_duplicate_groups(documents([])).count() == 0
     assert keep_one_of_each_group(documents([])).columns == ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def test_keeps_one_row_of_each_group(spark, documents, prose):
+    texts = [prose(i, 60) for i in range(4)]
+    rows = [(5, texts[0]), (3, texts[0]), (3, texts[1]), (3, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[0]), (7, texts[3]), (7, None), (8, "")]
+    kept = keep_one_of_each_group(documents(rows)).select("doc_id", "text").collect()
+    assert sorted([(r.doc_id, r.text) for r in kept], key=repr) == sorted([(3, texts[0]), (3, texts[1]), (None, texts[2]), (7, texts[3]), (7, None)], key=repr)

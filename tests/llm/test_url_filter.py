@@ -45,6 +45,20 @@ def test_trees_learn_from_ruled_urls(spark):
     assert all(r.rule is None for r in got[200:]) and sum(right) / len(right) > 0.95
 
 
+def test_lexical_features_tell_where_suffixes_cannot(spark):
+    """Both kinds of made-up URLs are under every suffix, so only their spelling tells them apart."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(900):
+        bad, suffix = rng.random() < 0.5, rng.choice(["one", "two", "six"])
+        host = f"{'evil' if bad else 'good'}.test" if i < 600 else f"home.{suffix}"
+        spelled = bad != (rng.random() < 0.05)
+        tail = "".join(rng.choices("0123456789" if spelled else "abcdefgh", k=rng.randint(6, 14)))
+        rows.append((f"http://w{i % 50}.{host}/{tail}", bad, spelled))
+    got = judged(spark, [url for url, _, _ in rows], rules=(("allow", "good.test/"), ("block", "evil.test/")))
+    assert sum((r.verdict == "block") == spelled for r, (_, _, spelled) in zip(got[600:], rows[600:])) >= 285
+
+
 def test_nothing_to_learn_from(spark):
     assert judged(spark, []) == []
     assert [(r.verdict, r.block_probability) for r in judged(spark, ["http://a.net/", None])] == [("allow", None)] * 2
