@@ -13,8 +13,9 @@ cross block boundaries freely. The reader is a Python data source:
   one starts in a block at or past its range end. It reads on past the end as
   far as the last record, or the check of a boundary, needs.
 
-So every record is produced exactly once whatever the split size. Rows are
-yielded as Arrow record batches.
+So every record is produced exactly once whatever the split size. Each task
+checks that the next one starts at the record where it stopped, and fails
+rather than lose one. Rows are yielded as Arrow record batches.
 """
 
 from __future__ import annotations
@@ -205,6 +206,11 @@ class _Unpacked:
         """Compressed offset of the block that byte ``at`` lies in."""
         return self.blocks[bisect_right(self.places, at) - 1]
 
+    def place(self, at: int) -> tuple[int, int]:
+        """Compressed offset of the block that byte ``at`` lies in, and its place there."""
+        block = bisect_right(self.places, at) - 1
+        return self.blocks[block], at - self.places[block]
+
     def drop(self, upto: int) -> int:
         """Forget the blocks before the one that ``upto`` lies in; returns how many bytes went."""
         block = bisect_right(self.places, upto) - 1
@@ -215,7 +221,7 @@ class _Unpacked:
 
 
 def _record_size(unpacked: _Unpacked, at: int, lengths: list[int]) -> int | None:
-    """Size of a record that plausibly starts at ``at``, or None."""
+    """Size of a record whose structure fits at ``at``, or None. Its values may be unusual: names with spaces, places past the end."""
     if not unpacked.holds(at + 36):
         return None
     block_size, ref_id, pos, l_name, _mapq, _bin, n_cigar, _flag, l_seq, next_ref, next_pos = struct.unpack_from(
@@ -223,7 +229,7 @@ def _record_size(unpacked: _Unpacked, at: int, lengths: list[int]) -> int | None
     )
     if not (-1 <= ref_id < len(lengths)) or not (-1 <= next_ref < len(lengths)) or l_name < 1 or l_seq < 0:
         return None
-    if not -1 <= pos <= (lengths[ref_id] if ref_id >= 0 else pos) or not -1 <= next_pos <= (lengths[next_ref] if next_ref >= 0 else next_pos):
+    if pos < -1 or next_pos < -1:
         return None
     if 32 + l_name + 4 * n_cigar + (l_seq + 1) // 2 + l_seq > block_size:
         return None
@@ -231,7 +237,7 @@ def _record_size(unpacked: _Unpacked, at: int, lengths: list[int]) -> int | None
     if not unpacked.holds(ops_at + 4 * n_cigar):
         return None
     name = unpacked.data[at + 36:ops_at]
-    if name[-1] != 0 or any(c < 33 or c > 126 for c in name[:-1]):
+    if name.find(0) != l_name - 1:
         return None
     if any(op & 15 >= len(CIGAR_OPS) for op in struct.unpack_from(f"<{n_cigar}I", unpacked.data, ops_at)):
         return None
@@ -256,6 +262,18 @@ def first_record(unpacked: _Unpacked, end: int, lengths: list[int], checks: int
     return None
 
 
+def _open_range(fh, start: int, end: int, size: int, header: Header) -> tuple[_Unpacked, int] | None:
+    """Data from compressed offset ``start`` on, and where in it the first record of the range starts; None without one."""
+    first_block, skip = header.first_record
+    if first_block < start:
+        first_block, skip = find_block(fh, start, size), None
+    if first_block is None or first_block >= end:
+        return None
+    unpacked = _Unpacked(_BlockReader(fh, first_block))
+    at = first_record(unpacked, end, header.lengths) if skip is None else skip
+    return None if at is None else (unpacked, at)
+
+
 def _tag_value(data: bytes, i: int, typ: str):
     """(value or None, next offset) of one typed tag value."""
     fixed = {"A": 1, "c": 1, "C": 1, "s": 2, "S": 2, "i": 4, "I": 4, "f": 4}
@@ -278,7 +296,7 @@ def decode_record(data: bytes, at: int, names: list[str], lengths: list[int]) ->
      tlen) = struct.unpack_from("<iiiBBHHHiiii", data, at)
     end_at = at + 4 + block_size
     i = at + 36
-    read_name = data[i:i + l_name - 1].decode()
+    read_name = data[i:i + l_name - 1].decode("utf-8", "replace")
     i += l_name
     ops = struct.unpack_from(f"<{n_cigar}I", data, i)
     i += 4 * n_cigar
@@ -368,15 +386,10 @@ class BamReader(DataSourceReader):
         fh, size = _open(partition.path)
         with fh:
             header = read_header(fh)
-            first_block, skip = header.first_record
-            if first_block < partition.start:
-                first_block, skip = find_block(fh, partition.start, size), None
-            if first_block is None or first_block >= partition.end:
-                return
-            unpacked = _Unpacked(_BlockReader(fh, first_block))
-            cursor = first_record(unpacked, partition.end, header.lengths) if skip is None else skip
-            if cursor is None:
+            opened = _open_range(fh, partition.start, partition.end, size, header)
+            if opened is None:
                 return
+            unpacked, cursor = opened
             rows = []
             while unpacked.holds(cursor + 1) and unpacked.owner(cursor) < partition.end:
                 whole = unpacked.holds(cursor + 4)
@@ -392,6 +405,13 @@ class BamReader(DataSourceReader):
                     cursor -= unpacked.drop(cursor)
             if rows:
                 yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows], arrow_schema)
+            if unpacked.holds(cursor + 1):
+                stopped = unpacked.place(cursor)
+                # The task whose range the next record lies in must find that record first, or some would be lost or read twice.
+                start = stopped[0] // self.split * self.split
+                following = _open_range(fh, start, min(size, start + self.split), size, header)
+                if following is None or following[0].place(following[1]) != stopped:
+                    raise ValueError(f"no clear record border in {partition.path} after compressed offset {start}; read it with a larger splitSize")
 
 
 class BamDataSource(DataSource):
