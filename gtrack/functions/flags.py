@@ -28,17 +28,22 @@ def _true(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(False))
 
 
+def _false(name: str) -> Column:
+    return ~F.coalesce(F.col(name), F.lit(True))
+
+
 def pack_flags_expr() -> Column:
     """Flag integer from the stored property booleans of an alignment track.
 
     Bit 4 is set when the read is not mapped and bit 8 when a paired read's
-    mate is not mapped; every other bit mirrors one boolean.
+    mate is not mapped; every other bit mirrors one boolean. An unknown
+    property sets no bit.
     """
     bits = [
         (PAIRED, _true("readPaired")),
         (PROPER_PAIR, _true("properPair")),
-        (UNMAPPED, ~_true("readMapped")),
-        (MATE_UNMAPPED, _true("readPaired") & ~_true("mateMapped")),
+        (UNMAPPED, _false("readMapped")),
+        (MATE_UNMAPPED, _true("readPaired") & _false("mateMapped")),
         (REVERSE, _true("readNegativeStrand")),
         (MATE_REVERSE, _true("mateNegativeStrand")),
         (FIRST_OF_PAIR, _true("firstOfPair")),

@@ -17,19 +17,6 @@ from gtrack import schemas as S
 from gtrack.plans.workspace import path_exists
 from gtrack.functions.flags import pack_flags_expr
 
-# Stored columns each canonical mapping needs; the rest may be absent.
-_NEEDED = {
-    S.ALIGNMENT: (
-        "readName", "contigName", "contigLength", "start", "end", "mapq", "sequence", "qual", "cigar",
-        "readPaired", "properPair", "readMapped", "mateMapped", "readNegativeStrand", "mateNegativeStrand",
-        "firstOfPair", "secondOfPair", "secondaryAlignment", "supplementaryAlignment",
-        "failedVendorQualityChecks", "duplicateRead", "mateContigName", "mateAlignmentStart",
-        "inferredInsertSize", "recordGroupName",
-    ),
-    S.REFERENCE: S.REQUIRED_COLUMNS[S.REFERENCE],
-    S.VARIANTS: S.REQUIRED_COLUMNS[S.VARIANTS],
-}
-
 
 class MissingColumnsError(ValueError):
     """A stored track lacks columns its kind needs."""
@@ -71,7 +58,7 @@ def read_stored(spark: SparkSession, path: str, kind: str) -> DataFrame:
     present = set(file_schema.fieldNames())
     if nested:
         present |= set(file_schema["contig"].dataType.fieldNames())
-    missing = [c for c in _NEEDED[kind] if c not in present]
+    missing = [c for c in S.REQUIRED_COLUMNS[kind] if c not in present]
     if missing:
         raise MissingColumnsError(f"track {path} of kind {kind} lacks columns {missing}")
 

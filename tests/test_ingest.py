@@ -243,3 +243,14 @@ def test_a_read_without_a_name_keeps_its_fields_in_place(spark):
     row = {"flag": 4, "sequence": "ACGT", "qual": "IIII"}
     line = sam_records(spark.createDataFrame([tuple(row.get(c) for c in names)], S.ALIGNMENTS)).first().line
     assert line == "*\t4\t*\t0\t255\t*\t*\t0\t0\tACGT\tIIII"
+
+
+def test_track_with_only_the_required_columns_opens(spark, data_dir, scratch):
+    from gtrack.schemas import ALIGNMENT, REQUIRED_COLUMNS
+    from gtrack.sources.tracks import normalize_alignments, read_stored
+
+    stored = read_stored(spark, f"{data_dir}/sf0.001/aligned_reads.parquet", ALIGNMENT)
+    stored.select(*REQUIRED_COLUMNS[ALIGNMENT]).write.parquet(f"{scratch}/narrow")
+    rows = normalize_alignments(read_stored(spark, f"{scratch}/narrow", ALIGNMENT))
+    assert rows.count() == stored.count()
+    assert {(r.flag, r.mate_contig) for r in rows.select("flag", "mate_contig").distinct().collect()} == {(0, None)}
