@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding with a public rank file.
 
-Spark splits texts into words by the vocabulary's pattern. In each partition
-an in-memory DuckDB then encodes the words that are new to it with a recursive
-query: one row per token and position joins the merge table, and every step
+Each partition splits its texts into words by the vocabulary's pattern. An
+in-memory DuckDB encodes the words that are new to it with a recursive query: one row per token and position joins the merge table, and every step
 contracts the leftmost pair of lowest rank in each word until none is left.
 Decoding joins token ids to their bytes and puts them together with an ordered
 aggregation.
@@ -11,25 +10,28 @@ aggregation.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: The vocabulary's split pattern, with Unicode white space spelled out for Java.
-_SPACE = r"\p{IsWhite_Space}"
-SPLIT = (
+#: The vocabulary's split pattern. White space is Unicode's, as ``\s`` has four control characters more here.
+_SPACE = r"\p{White_Space}"
+SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|{_SPACE}+(?![^{_SPACE}])|{_SPACE}+"
 )
-#: Steps times tokens that one recursive query may hold, as it keeps every step; and tokens or words handled at once.
+#: Steps times tokens that one recursive query may hold, as it keeps every step; and tokens or bytes handled at once.
 _QUERY_ROWS = 1_000_000
 _CHUNK = 150_000
+_TEXT_CHUNK = 4_000_000
 #: Encoded words a partition keeps, and the bytes beyond which a word is merged with a heap:
 #: the query takes one step for each contraction, which long runs of one kind of character would square.
 _KEPT_WORDS = 400_000
@@ -116,7 +118,7 @@ class Codec:
                 raise RuntimeError(f"encoding {word!r} lost the order of its tokens")
             self.known[word] = ids.tobytes()
 
-    def encode(self, words: list[str]) -> list[bytes]:
+    def encode(self, words: Iterable[str]) -> list[bytes]:
         """Token ids of every word, as packed 32-bit integers."""
         if len(self.known) > _KEPT_WORDS:
             self.known.clear()
@@ -134,6 +136,12 @@ class Codec:
             self._encode_new(short[start:end])
         return [self.known[word] for word in words]
 
+    def encode_texts(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of every text, as packed 32-bit integers."""
+        split = [SPLIT.findall(text or "") for text in texts]
+        self.encode(dict.fromkeys(chain.from_iterable(split)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
     def decode(self, tokens: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """Bytes of each document, from all documents' ids in a row and the number each has."""
         decoded = [b""] * len(lengths)
@@ -176,11 +184,11 @@ def _rank_file(path: str) -> bytes:
         return file.read()
 
 
-def _chunks(lists: pa.ListArray) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``_CHUNK`` list items, or of one longer row."""
-    sizes, start, held = lists.value_lengths().to_numpy(zero_copy_only=False), 0, 0
+def _chunks(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose ``sizes`` add up to at most ``most``, or of one larger row."""
+    start, held = 0, 0
     for at, size in enumerate(sizes.tolist()):
-        if held and held + size > _CHUNK:
+        if at > start and held + size > most:
             yield start, at
             start, held = at, 0
         held += size
@@ -198,26 +206,18 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(Codec(ranks)) as codec:
             for batch in batches:
-                for start, end in _chunks(batch.column("words")):
+                sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+                for start, end in _chunks(sizes, _TEXT_CHUNK):
                     part = batch.slice(start, end - start)
-                    lists = part.column("words")
-                    words = lists.flatten().dictionary_encode()
-                    encoded = codec.encode(words.dictionary.to_pylist())
-                    sizes = np.array([len(e) // 4 for e in encoded], np.int64)
-                    starts, ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(encoded), np.int32)
-                    at = words.indices.to_numpy()
-                    ends = np.cumsum(sizes[at])
-                    place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[at] - ends + sizes[at], sizes[at])
-                    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
-                    offsets = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(lengths)))]
+                    encoded = codec.encode_texts(part.column("text").to_pylist())
+                    offsets = np.cumsum([0, *[len(ids) // 4 for ids in encoded]])
+                    ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[place]))],
-                        ["doc_id", "ids"],
+                        [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)], ["doc_id", "ids"]
                     )
 
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT), F.lit(0))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", words.alias("words")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -227,7 +227,8 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(Codec(ranks, merges=False)) as codec:
             for batch in batches:
-                for start, end in _chunks(batch.column("ids").fill_null([])):
+                held = batch.column("ids").fill_null([]).value_lengths().to_numpy(zero_copy_only=False)
+                for start, end in _chunks(held, _CHUNK):
                     part = batch.slice(start, end - start)
                     lists = part.column("ids").fill_null([])
                     lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
