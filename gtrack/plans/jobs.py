@@ -8,6 +8,8 @@ arguments; their defaults are example regions only.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,9 @@ from gtrack.sources import tracks as TR
 from gtrack.sources import vcf as VCF
 from gtrack.sources import writers as WR
 
+#: Three cutting sites, a promoter box and a telomere repeat.
+EXAMPLE_MOTIFS = ("GAATTC", "GGTCTC", "GCGGCCGC", "TATATA", "TTAGGGTT")
+
 
 def _dictionary(t: Tables) -> DataFrame:
     return D.sequence_dictionary(D.stored_alignment_names(t.alignments_stored()))
@@ -459,6 +464,11 @@ def contig_sequences(spark: SparkSession, root: str) -> DataFrame:
     return SQ.contig_sequences(Tables(spark, root).fragments())
 
 
+def find_sequence_motifs(spark: SparkSession, root: str, motifs: Iterable[str] = EXAMPLE_MOTIFS) -> DataFrame:
+    """Every place of the given short sequences on both strands of the reference."""
+    return SQ.find_motifs(Tables(spark, root).fragments(), motifs)
+
+
 def scaffold_link_components(spark: SparkSession, root: str, min_links: int = 3) -> DataFrame:
     return GR.scaffold_link_components(Tables(spark, root).alignments(), min_links)
 
