@@ -66,18 +66,3 @@ def operations(cigar: Column | str) -> Column:
         )
 
     return F.aggregate(parsed, init, step, lambda acc: acc["out"])
-
-
-def read_offset_at(ops: Column, read_start: Column, position: Column) -> Column:
-    """Read offset aligned to reference ``position``, or null when none is.
-
-    Positions inside a deletion or skipped region, or outside the alignment,
-    have no read base.
-    """
-    rel = position - read_start
-    hits = F.filter(
-        ops,
-        lambda o: F.lit(ALIGNED).contains(o["op"]) & (o["ref_off"] <= rel) & (rel < o["ref_off"] + o["n"]),
-    )
-    first = F.get(hits, 0)
-    return first["read_off"] + (rel - first["ref_off"])

@@ -1,9 +1,8 @@
 """Variant sites checked against reads and against the reference.
 
-Sites and reads meet through the binned overlap join
-(:mod:`gtrack.operators.intervals`). Allele support aggregates the (site,
-read) pairs, so a site's cost is its depth, never its contig; read depth is
-counted without pairs.
+Allele support cuts the aligned bases of each read into short pieces and looks
+the sites up in them, so its cost grows with the bases read, never with the
+sites of a contig; read depth is counted without pairs.
 """
 
 from __future__ import annotations
@@ -11,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gtrack.functions.cigar import operations, read_offset_at
+from gtrack.functions.cigar import ALIGNED, operations
 from gtrack.operators.coverage import counted_reads
-from gtrack.operators.intervals import overlap_counts, overlap_join
+from gtrack.operators.intervals import bins_of, overlap_counts, overlap_join
 
 
 def variant_read_depth(variants: DataFrame, alignments: DataFrame) -> DataFrame:
@@ -27,41 +26,55 @@ def variant_read_depth(variants: DataFrame, alignments: DataFrame) -> DataFrame:
 
 
 _BASES = ["A", "C", "G", "T"]
+#: Sites and aligned bases meet in bins this wide, so that a read is compared with few sites beyond its own.
+_SITE_BIN = 128
+
+
+def _aligned_pieces(reads: DataFrame) -> DataFrame:
+    """``contig, bin, low, high, bases``: the aligned bases of every read, cut at the borders of the site bins."""
+    blocks = reads.select("contig", "start", "end", "sequence", F.explode(operations("cigar")).alias("o")).where(
+        F.lit(ALIGNED).contains(F.col("o.op"))
+    ).select(
+        "contig", "sequence", "o.read_off", (F.col("start") + F.col("o.ref_off")).alias("at"),
+        F.least("end", F.col("start") + F.col("o.ref_off") + F.col("o.n")).alias("stop"),
+    ).where(F.col("at") < F.col("stop"))
+    low, high = F.greatest("at", F.col("bin") * _SITE_BIN), F.least("stop", (F.col("bin") + 1) * _SITE_BIN)
+    return blocks.withColumn("bin", F.explode(bins_of(F.col("at"), F.col("stop"), _SITE_BIN))).select(
+        "contig", "bin", low.alias("low"), high.alias("high"),
+        F.upper(F.substring("sequence", (F.col("read_off") + low - F.col("at") + 1).cast("int"), (high - low).cast("int"))).alias("bases"),
+    )
 
 
 def variant_allele_support(variants: DataFrame, alignments: DataFrame) -> DataFrame:
     """Reads showing the reference, the alternate or another base at each single-base site.
 
-    A read's base at a position is found by walking its CIGAR; positions in a
-    deletion or skipped region have no base and count as ``other_reads``.
+    A read's base at a position is found by walking its CIGAR, once for each
+    read; positions in a deletion or skipped region have no base and count as
+    ``other_reads``.
     """
     snv = variants.where(F.col("ref_allele").isin(_BASES) & F.col("alt_allele").isin(_BASES)).select(
         "contig", "start", "ref_allele", "alt_allele"
     ).distinct()
-    positions = snv.select("contig", "start").distinct().select(
-        F.col("contig").alias("q_contig"), F.col("start").alias("q_start"), (F.col("start") + 1).alias("q_end")
+    sites = snv.select("contig", "start").distinct()
+    reads = counted_reads(alignments).where(F.col("cigar").isNotNull() & F.col("sequence").isNotNull())
+    placed = sites.withColumn("bin", F.floor(F.col("start") / _SITE_BIN))
+    base = F.substring("bases", (F.col("start") - F.col("low") + 1).cast("int"), F.lit(1))
+    shown = _aligned_pieces(reads).join(placed, ["contig", "bin"]).where(
+        (F.col("low") <= F.col("start")) & (F.col("start") < F.col("high"))
+    ).select("contig", "start", base.alias("base")).groupBy("contig", "start").agg(
+        *[F.count_if(F.col("base") == b).alias(b) for b in _BASES]
     )
-    reads = counted_reads(alignments).where(F.col("cigar").isNotNull() & F.col("sequence").isNotNull()).select(
-        F.col("contig").alias("r_contig"), F.col("start").alias("r_start"), F.col("end").alias("r_end"),
-        "cigar", "sequence",
+    queries = sites.select("contig", F.col("start").alias("q_start"), (F.col("start") + 1).alias("q_end"))
+    depth = overlap_counts(queries, reads.select("contig", "start", "end"), ["contig", "q_start", "q_end"], ["contig"]).select(
+        "contig", F.col("q_start").alias("start"), "overlaps"
     )
-    pairs = overlap_join(positions, reads, feature_cols=("r_contig", "r_start", "r_end"))
-    offset = read_offset_at(operations("cigar"), F.col("r_start"), F.col("q_start"))
-    base = F.upper(F.substring(F.col("sequence"), (offset + 1).cast("int"), 1))
-    observed = pairs.select(
-        F.col("q_contig").alias("contig"), F.col("q_start").alias("start"),
-        F.when(offset.isNotNull(), base).alias("base"),
-    ).groupBy("contig", "start", "base").agg(F.count(F.lit(1)).alias("n"))
-    joined = snv.join(observed, ["contig", "start"], "left")
-    per_site = joined.groupBy("contig", "start", "ref_allele", "alt_allele").agg(
-        F.coalesce(F.sum(F.when(F.col("base") == F.col("ref_allele"), F.col("n"))), F.lit(0)).alias("ref_reads"),
-        F.coalesce(F.sum(F.when(F.col("base") == F.col("alt_allele"), F.col("n"))), F.lit(0)).alias("alt_reads"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("_all"),
-    )
-    return per_site.select(
-        "contig", "start", "ref_allele", "alt_allele",
-        F.col("ref_reads").cast("long"), F.col("alt_reads").cast("long"),
-        (F.col("_all") - F.col("ref_reads") - F.col("alt_reads")).cast("long").alias("other_reads"),
+    showing = lambda allele: F.coalesce(*[F.when(F.col(allele) == b, F.col(b)) for b in _BASES], F.lit(0))
+    return snv.join(depth, ["contig", "start"], "left").join(shown, ["contig", "start"], "left").select(
+        "contig", "start", "ref_allele", "alt_allele", showing("ref_allele").alias("ref_reads"), showing("alt_allele").alias("alt_reads"),
+        F.coalesce("overlaps", F.lit(0)).alias("_all"),
+    ).select(
+        "contig", "start", "ref_allele", "alt_allele", "ref_reads", "alt_reads",
+        (F.col("_all") - F.col("ref_reads") - F.col("alt_reads")).alias("other_reads"),
     )
 
 

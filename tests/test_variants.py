@@ -43,3 +43,13 @@ def test_reference_check_statuses(spark):
     got = sorted((r.ref_allele, r.reference, r.status) for r in VA.variant_reference_check(variants, frags).collect())
     assert got == [("A", None, "unknown_contig"), ("ACG", "ACG", "match"), ("ACT", "ACG", "mismatch"),
                    ("GA", None, "out_of_range")]
+
+
+def test_reads_meet_only_sites_close_to_their_bases(spark):
+    names = S.column_names(S.ALIGNMENTS)
+    # A made-up read of 300 bases with a deletion, whose recorded end cuts off its last 10.
+    read = dict.fromkeys(names) | dict(read_name="r", contig="c1", start=100, end=395, flag=0, cigar="100M5D200M", sequence="ac" * 150)
+    reads = spark.createDataFrame([tuple(read[n] for n in names)], S.ALIGNMENTS)
+    pieces = sorted((p.low, p.high, p.bases) for p in VA._aligned_pieces(reads).collect())
+    assert [(low, high) for low, high, _ in pieces] == [(100, 128), (128, 200), (205, 256), (256, 384), (384, 395)]
+    assert "".join(bases for *_, bases in pieces) == ("AC" * 150)[:290]
