@@ -7,23 +7,45 @@ Mismatch rates grouped by read group and reported quality give the
 empirical quality, ``-10 log10((mismatches + 1) / (observations + 2))``.
 
 Reads meet the reference at block level: each aligned CIGAR block is joined
-to the fragments it overlaps (binned overlap join), carrying that
-fragment's masked positions. Bases are then exploded inside the task and
-aggregated map-side; only the small (read group, quality) table shuffles.
+to the fragments it overlaps (binned overlap join), in which ``N`` stands at
+the masked positions. Bases are compared in batches inside the task; only
+the small (read group, quality) table shuffles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from gtrack.functions.cigar import operations
 from gtrack.operators.coverage import counted_reads
 from gtrack.operators.intervals import overlap_join
 
+#: Aligned segments compared at once.
+_SEGMENTS = 2_000
+
+
+def _mask(sequences: pd.Series, offsets: pd.Series) -> pd.Series:
+    """Sequences with ``N`` at the given offsets."""
+    masked = []
+    for sequence, at in zip(sequences, offsets):
+        if at is not None and len(at):
+            bases = np.array(list(sequence))
+            bases[np.asarray(at, np.int64)] = "N"
+            sequence = "".join(bases.tolist())
+        masked.append(sequence)
+    return pd.Series(masked, dtype=object)
+
 
 def masked_fragments(fragments: DataFrame, variants: DataFrame) -> DataFrame:
-    """Distinct fragments with ``masked``: the reference positions inside them covered by a variant site."""
+    """Distinct fragments as ``f_contig, f_start, f_end, f_seq``, with ``N`` at every position that a variant site covers."""
     frags = fragments.dropDuplicates(["contig", "start"]).select(
         F.col("contig").alias("f_contig"), F.col("start").alias("f_start"), F.col("end").alias("f_end"),
         F.col("sequence").alias("f_seq"),
@@ -35,16 +57,40 @@ def masked_fragments(fragments: DataFrame, variants: DataFrame) -> DataFrame:
         sites, frags.select("f_contig", "f_start", "f_end"),
         query_cols=("v_contig", "v_start", "v_end"), feature_cols=("f_contig", "f_start", "f_end"),
     )
-    positions = hits.select(
+    offsets = hits.select(
         "f_contig", "f_start",
         F.explode(F.sequence(F.greatest("v_start", "f_start"), F.least("v_end", "f_end") - 1)).alias("p"),
-    )
-    masks = positions.groupBy("f_contig", "f_start").agg(F.array_distinct(F.collect_list("p")).alias("masked"))
-    return frags.join(masks, ["f_contig", "f_start"], "left").withColumn(
-        "masked", F.coalesce(F.col("masked"), F.array().cast("array<bigint>"))
+    ).groupBy("f_contig", "f_start").agg(F.collect_set(F.col("p") - F.col("f_start")).alias("_masked"))
+    return frags.join(offsets, ["f_contig", "f_start"], "left").select(
+        "f_contig", "f_start", "f_end", pandas_udf(_mask, "string")("f_seq", "_masked").alias("f_seq")
     )
 
 
+def _codes(texts: pa.Array) -> np.ndarray:
+    """Code points of all texts in a row, with a-z in upper case."""
+    codes = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.where((codes >= 97) & (codes <= 122), codes - 32, codes)
+
+
+def _count_bases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Observations and mismatches of each read group and quality in a batch of aligned segments."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SEGMENTS):
+            part = batch.slice(start, _SEGMENTS)
+            groups = part.column("read_group").dictionary_encode(null_encoding="encode")
+            lengths = pc.utf8_length(part.column("rb")).to_numpy()
+            read, reference = _codes(part.column("rb")), _codes(part.column("fb"))
+            quality = np.frombuffer("".join(part.column("qb").to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+            known = (read != ord("N")) & (reference != ord("N"))
+            keys = (np.repeat(groups.indices.to_numpy().astype(np.int64), lengths) << 32 | quality)[known]
+            found, key = np.unique(keys, return_inverse=True)
+            wrong = np.bincount(key, (read != reference)[known], len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([
+                groups.dictionary.take(pa.array(found >> 32)), pa.array((found & 0xFFFFFFFF) - 33),
+                pa.array(np.bincount(key, minlength=len(found)).astype(np.int64)), pa.array(wrong),
+            ], ["read_group", "reported_quality", "observations", "mismatches"])
+
+
 def base_quality_table(alignments: DataFrame, fragments: DataFrame, variants: DataFrame) -> DataFrame:
     """``read_group, reported_quality, observations, mismatches, empirical_quality, quality_shift``."""
     reads = counted_reads(alignments).where(
@@ -57,36 +103,27 @@ def base_quality_table(alignments: DataFrame, fragments: DataFrame, variants: Da
         "read_group", F.col("contig").alias("b_contig"),
         (F.col("start") + F.col("o")["ref_off"]).alias("b_start"),
         (F.col("start") + F.col("o")["ref_off"] + F.col("o")["n"]).alias("b_end"),
-        F.col("o")["read_off"].alias("read_off"), "sequence", "qual",
+        # Each block keeps its own bases only.
+        F.substring("sequence", (F.col("o")["read_off"] + 1).cast("int"), F.col("o")["n"].cast("int")).alias("sequence"),
+        F.substring("qual", (F.col("o")["read_off"] + 1).cast("int"), F.col("o")["n"].cast("int")).alias("qual"),
     )
     pairs = overlap_join(
         blocks, masked_fragments(fragments, variants),
         query_cols=("b_contig", "b_start", "b_end"), feature_cols=("f_contig", "f_start", "f_end"),
     )
     lo = F.greatest("b_start", "f_start")
-    n = F.least("b_end", "f_end") - lo
-    read_at = (F.col("read_off") + (lo - F.col("b_start")) + 1).cast("int")
-    # One substring per (block, fragment) pair, then aligned character arrays.
-    segments = pairs.select(
-        "read_group",
-        lo.alias("lo"),
-        F.split(F.substring("sequence", read_at, n.cast("int")), "").alias("rb"),
-        F.split(F.substring("qual", read_at, n.cast("int")), "").alias("qb"),
-        F.split(F.substring("f_seq", (lo - F.col("f_start") + 1).cast("int"), n.cast("int")), "").alias("fb"),
-        F.filter("masked", lambda x: (x >= lo) & (x < lo + n)).alias("masked"),
-    ).where(n > 0)
-    bases = segments.select(
-        "read_group", "lo", "masked", F.posexplode(F.arrays_zip("rb", "qb", "fb")).alias("i", "z")
-    ).where(~F.array_contains("masked", F.col("lo") + F.col("i")))
-    observed = bases.select(
-        "read_group",
-        (F.ascii(F.col("z")["qb"]) - 33).alias("reported_quality"),
-        F.upper(F.col("z")["rb"]).alias("read_base"),
-        F.upper(F.col("z")["fb"]).alias("ref_base"),
-    ).where((F.col("ref_base") != "N") & (F.col("read_base") != "N"))
-    table = observed.groupBy("read_group", "reported_quality").agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.count(F.when(F.col("read_base") != F.col("ref_base"), F.lit(1))).alias("mismatches"),
+    read_at = (lo - F.col("b_start") + 1).cast("int")
+    # A CIGAR may name more bases than the read or the fragment holds; only those in both count.
+    n = F.least(
+        F.least("b_end", "f_end") - lo, F.length("sequence") - read_at + 1, F.length("f_seq") - (lo - F.col("f_start"))
+    ).cast("int")
+    segments = pairs.where(n > 0).select(
+        "read_group", F.substring("sequence", read_at, n).alias("rb"), F.substring("qual", read_at, n).alias("qb"),
+        F.substring("f_seq", (lo - F.col("f_start") + 1).cast("int"), n).alias("fb"),
+    )
+    counted = segments.mapInArrow(_count_bases, "read_group string, reported_quality long, observations long, mismatches long")
+    table = counted.groupBy("read_group", "reported_quality").agg(
+        F.sum("observations").alias("observations"), F.sum("mismatches").alias("mismatches")
     )
     empirical = -10.0 * F.log10((F.col("mismatches") + 1) / (F.col("observations") + 2))
     return table.select(

@@ -1,7 +1,7 @@
 """Recalibration counts every aligned base once, skipping masked sites and N bases."""
 
 from gtrack import schemas as S
-from gtrack.operators.recalibration import base_quality_table
+from gtrack.operators.recalibration import base_quality_table, masked_fragments
 
 
 def test_counts_on_hand_rows(spark):
@@ -26,3 +26,11 @@ def test_counts_on_hand_rows(spark):
     # r1: positions 6..12 counted at quality 40 (13 is N), one mismatch.
     # r2: positions 0..2 counted at quality 20, position 3 is a known site and masked.
     assert rows == {40: (7, 1), 20: (3, 0)}
+
+
+def test_known_sites_are_masked_once_in_their_fragment(spark):
+    frags = spark.createDataFrame(
+        [("c1", 0, 4, 0, 2, 8, "ACGT"), ("c1", 4, 8, 1, 2, 8, "ACGT"), ("c2", 0, 4, 0, 1, 4, "ACGT")], S.FRAGMENTS
+    )
+    variants = spark.createDataFrame([("c1", 3, 5, "TA", "T"), ("c1", 3, 4, "T", "A")], S.VARIANT_ROWS)
+    assert sorted(r.f_seq for r in masked_fragments(frags, variants).collect()) == ["ACGN", "ACGT", "NCGT"]
