@@ -76,3 +76,15 @@ def test_counts_equal_the_pairs(spark):
     )
     want = {q: sum(c == fc and fs < e and fe > s for fc, fs, fe in features) for q, c, s, e in queries}
     assert {r.qid: r.overlaps for r in got.collect()} == want
+
+
+def test_pairs_of_a_feature_come_one_after_another(spark):
+    queries = spark.createDataFrame([(i, "c", 0, 50) for i in range(5)], "qid int, q_contig string, q_start long, q_end long")
+    features = spark.createDataFrame([(i, "c", 2 * i, 2 * i + 3) for i in range(5)], "fid int, contig string, start long, end long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = [r.fid for r in overlap_join(queries, features).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(found) == 25 and sum(a != b for a, b in zip(found, found[1:])) == 4
