@@ -4,6 +4,7 @@ import json
 import os
 
 from gtrack.plans import jobs
+from gtrack.sources.export import read_documents, write_documents
 from tests.compare import duck
 
 
@@ -30,3 +31,11 @@ def test_arrival_delays(spark, data_dir):
         select track_id, count(*), quantile_disc(d, 0.5), quantile_disc(d, 0.9), quantile_disc(d, 0.95), quantile_disc(d, 0.99), max(d)
         from first group by 1""").fetchall()
     assert sorted(map(tuple, jobs.request_latency_percentiles(spark, root).collect())) == sorted(want)
+
+
+def test_documents_are_stored_compressed(spark, scratch):
+    docs = spark.createDataFrame([(1, "t", 0, '{"features":[]}')], "request_id long, track_id string, feature_count long, document string")
+    write_documents(docs, os.path.join(scratch, "docs"))
+    parts = [name for name in os.listdir(os.path.join(scratch, "docs")) if name.startswith("part-")]
+    assert parts and all(name.endswith(".gz") for name in parts)
+    assert read_documents(spark, os.path.join(scratch, "docs")).collect() == docs.collect()
