@@ -38,6 +38,9 @@ BASES = "=ACMGRSVTWYHKDBN"
 CIGAR_OPS = "MIDNSHP=X"
 _REF_CONSUMING = {0, 2, 3, 7, 8}
 DEFAULT_SPLIT = 32 * 1024 * 1024
+# Splits that each core gets where files are small, and the size below which starting a task costs more than its work.
+_SPLITS_A_CORE = 4
+_SMALLEST_SPLIT = 64 * 1024
 _LETTERS = bytes.maketrans(b"0123456789abcdef", BASES.encode())
 _PHRED33 = bytes(min(255, q + 33) for q in range(256))
 
@@ -375,6 +378,10 @@ class BamReader(DataSourceReader):
     def read(self, partition: ByteRange):
         import pyarrow as pa
 
+        def batch(rows):
+            columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), arrow_schema)]
+            return pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
         arrow_schema = pa.schema(
             [
                 ("read_name", pa.string()), ("flag", pa.int32()), ("contig", pa.string()), ("start", pa.int64()),
@@ -399,12 +406,12 @@ class BamReader(DataSourceReader):
                 rows.append(decode_record(unpacked.data, cursor, header.names, header.lengths))
                 cursor += 4 + block_size
                 if len(rows) >= self.batch_rows:
-                    yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows], arrow_schema)
+                    yield batch(rows)
                     rows = []
                 if cursor > 1 << 20 and unpacked.holds(cursor + 1):
                     cursor -= unpacked.drop(cursor)
             if rows:
-                yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows], arrow_schema)
+                yield batch(rows)
             if unpacked.holds(cursor + 1):
                 stopped = unpacked.place(cursor)
                 # The task whose range the next record lies in must find that record first, or some would be lost or read twice.
@@ -428,8 +435,21 @@ class BamDataSource(DataSource):
         return BamReader(schema, self.options)
 
 
-def read_bam(spark: SparkSession, path: str | list[str], split_size: int = DEFAULT_SPLIT) -> DataFrame:
-    """Canonical alignment rows of one or more BAM files (paths or folders of ``.bam`` files, any filesystem)."""
+def _even_split(spark: SparkSession, files: list[str]) -> int:
+    """A split size that gives every core a few tasks, so that their number doesn't grow with small files."""
+    total = 0
+    for path in files:
+        fs, inner, _ = _filesystem(path)
+        total += fs.get_file_info(inner).size
+    share = total // (_SPLITS_A_CORE * spark.sparkContext.defaultParallelism) + 1
+    return min(DEFAULT_SPLIT, max(_SMALLEST_SPLIT, share))
+
+
+def read_bam(spark: SparkSession, path: str | list[str], split_size: int | None = None) -> DataFrame:
+    """Canonical alignment rows of one or more BAM files (paths or folders of ``.bam`` files, any filesystem).
+
+    Without a ``split_size`` in bytes, the files are divided evenly among the cores.
+    """
     import pyarrow.fs as pafs
 
     paths = [path] if isinstance(path, str) else list(path)
@@ -444,5 +464,5 @@ def read_bam(spark: SparkSession, path: str | list[str], split_size: int = DEFAU
             files.append(p)
     spark.dataSource.register(BamDataSource)
     return (
-        spark.read.format("bam").option("paths", "\n".join(files)).option("splitSize", str(split_size)).load()
+        spark.read.format("bam").option("paths", "\n".join(files)).option("splitSize", str(split_size or _even_split(spark, files))).load()
     )
