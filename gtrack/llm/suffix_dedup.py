@@ -112,18 +112,28 @@ def _smallest_in_class(first: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(docs, begins), np.diff(np.append(begins, len(docs)))) if len(docs) else docs
 
 
-_SENT = {
-    "bucket": pa.int64(), "doc": pa.list_(pa.int64()), "at": pa.list_(pa.int64()), "n": pa.list_(pa.int16()),
-    "anchor": pa.list_(pa.int16()), "text": pa.binary(),
-}
+_SENT = {"bucket": pa.int64(), "places": pa.binary(), "text": pa.binary()}
+
+
+def _packed(docs: np.ndarray, at: np.ndarray, n: np.ndarray, anchors: np.ndarray) -> bytes:
+    """Four whole numbers of each stretch, compressed. Bytes of equal weight lie together, as most of the high ones are 0."""
+    values = np.stack((np.diff(docs, prepend=0), at, n, anchors)).astype(np.int64)
+    return zstandard.compress(values.view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1).tobytes(), 1)
+
+
+def _unpacked(places: bytes) -> np.ndarray:
+    """The rows ``docs, at, n, anchors`` that were packed."""
+    values = np.frombuffer(zstandard.decompress(places), np.uint8).reshape(4, 8, -1).transpose(0, 2, 1)
+    steps, *others = np.ascontiguousarray(values).view(np.int64)[..., 0]
+    return np.stack((np.cumsum(steps), *others))
 
 
 def _sender(length: int, groups: int, crowded: np.ndarray):
     width = -(-(2 * length - _ANCHOR + 2) // 8) * 8
 
-    def row(bucket: int, docs, at, n, anchor=(), text=None) -> pa.RecordBatch:
-        packed = None if text is None else zstandard.compress(text.tobytes(), 1)
-        values = [bucket], [docs], [at], [n], [anchor], [packed]
+    def row(bucket: int, docs, at, n, anchors, text=None) -> pa.RecordBatch:
+        packed = None if text is None else zstandard.compress(text.tobytes(), 3)
+        values = [bucket], [_packed(docs, at, n, anchors)], [packed]
         return pa.RecordBatch.from_arrays([pa.array(v, kind) for v, kind in zip(values, _SENT.values())], list(_SENT))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +156,9 @@ def _sender(length: int, groups: int, crowded: np.ndarray):
                 lost = docs[order] > _smallest_in_class(first, docs[order])
                 if lost.any():
                     gone = order[lost]
-                    yield row(-1 - int(hashes[gone[0]] % np.uint64(groups)), docs[gone], at[gone], counts[gone])
-                kept = order[~lost]
+                    yield row(-1 - int(hashes[gone[0]] % np.uint64(groups)), docs[gone], at[gone], counts[gone], anchors[gone])
+                # In the order of the text, the numbers of neighbours differ little and pack well.
+                kept = np.sort(order[~lost])
                 # An anchor has the smallest hash around, so its high bits alone would favour the first groups.
                 spread = hashes[kept] * np.uint64(_BASE) >> np.uint64(32)
                 bucket = (spread * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
@@ -164,15 +175,14 @@ def _sender(length: int, groups: int, crowded: np.ndarray):
 def _removed(length: int):
     def resolve(group: pa.Table) -> pa.Table:
         """``doc, start, end``: what the stretches of one group lose."""
-        columns = {name: group[name].combine_chunks().flatten().to_numpy() for name in ("doc", "at", "n", "anchor")}
-        docs, at, n = columns["doc"], columns["at"], columns["n"].astype(np.int64)
+        docs, at, n, anchors = np.concatenate([_unpacked(places) for places in group["places"].to_pylist()], axis=1)
         if group["bucket"][0].as_py() < 0:
             return pa.table({"doc": docs, "start": at, "end": at + n + length - 1})
         sizes = n + length - 1
         packed = [zstandard.decompress(text) for text in group["text"].to_pylist()]
         text = np.frombuffer(b"".join([*packed, bytes(length + 8)]), np.uint8)
         offsets = np.cumsum(sizes) - sizes
-        order, first = sort_suffixes(text, offsets + columns["anchor"], _ANCHOR)
+        order, first = sort_suffixes(text, offsets + anchors, _ANCHOR)
         # The largest document is the smallest of the negated ones.
         several = _smallest_in_class(first, docs[order]) < -_smallest_in_class(first, -docs[order])
         order, begins = order[several], np.flatnonzero(first[several])
@@ -224,6 +234,17 @@ def _with_versions(docs: DataFrame) -> DataFrame:
     )
 
 
+def _written_alone(found: DataFrame) -> DataFrame:
+    """``found`` as a written table; what was shuffled for it is removed at once."""
+    settings, cleanup = found.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    previous = settings.get(cleanup, None)
+    settings.set(cleanup, "true")
+    try:
+        return written_table(found, "removed-passages")
+    finally:
+        settings.unset(cleanup) if previous is None else settings.set(cleanup, previous)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Joins overlapping spans, and what is left of each text between them."""
     for batch in batches:
@@ -265,9 +286,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _GROUP + 1
     sent = known.mapInArrow(
         _sender(length, groups, _crowded_anchors(known, length)),
-        "bucket long, doc array<long>, at array<long>, n array<short>, anchor array<short>, text binary",
+        "bucket long, places binary, text binary",
     )
-    removed = sent.groupBy("bucket").applyInArrow(_removed(length), "doc long, start long, end long")
+    # Written first, so that the stretches are gone from disk before the texts are dealt out to meet their spans.
+    removed = _written_alone(sent.groupBy("bucket").applyInArrow(_removed(length), "doc long, start long, end long"))
     place = lambda column: F.col(column).bitwiseAND(F.lit((1 << _VERSION) - 1)).alias(column)
     spans = removed.groupBy(F.col("doc").alias("doc_id"), F.shiftright("start", _VERSION).cast("int").alias("_version")).agg(
         F.collect_list(F.struct(place("start"), place("end"))).alias("_spans")

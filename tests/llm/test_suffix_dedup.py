@@ -77,3 +77,12 @@ def test_suffix_order():
         found = [(text + bytes(depth))[starts[i]:starts[i] + depth] for i in order.tolist()]
         assert found == sorted(found)
         assert first.tolist() == [not i or found[i] != found[i - 1] for i in range(len(found))]
+
+
+def test_places_of_stretches_pack_well():
+    draw = np.random.default_rng(4)
+    docs = np.sort(draw.integers(-10**12, 10**12, 300)).repeat(20)
+    places = np.stack((docs, np.tile(np.arange(20) * 18, 300), draw.integers(1, 36, 6000), draw.integers(0, 35, 6000)))
+    packed = suffix_dedup._packed(*places)
+    assert (suffix_dedup._unpacked(packed) == places).all()
+    assert len(packed) < 5 * 6000
