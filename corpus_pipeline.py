@@ -39,9 +39,14 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the bytes they decode to."""
+    """Token ids of every document, and the bytes they decode to.
+
+    The ids are written in between. In one job, each core would run a Python
+    worker for either step at the same time, each with a vocabulary of its own.
+    """
     ranks = jobs.rank_file()
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    encoded = written_table(byte_bpe.encode_documents(docs, ranks), "token-ids")
+    return byte_bpe.decode_documents(encoded, ranks)
 
 
 STAGES = [

@@ -31,7 +31,7 @@ SPLIT = regex.compile(
 #: Steps times tokens that one recursive query may hold, as it keeps every step; and tokens or bytes handled at once.
 _QUERY_ROWS = 1_000_000
 _CHUNK = 150_000
-_TEXT_CHUNK = 4_000_000
+_TEXT_CHUNK = 1_000_000
 #: Encoded words a partition keeps, and the bytes beyond which a word is merged with a heap:
 #: the query takes one step for each contraction, which long runs of one kind of character would square.
 _KEPT_WORDS = 400_000
@@ -227,7 +227,7 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(Codec(ranks, merges=False)) as codec:
             for batch in batches:
-                held = batch.column("ids").fill_null([]).value_lengths().to_numpy(zero_copy_only=False)
+                held = pc.list_value_length(batch.column("ids")).fill_null(0).to_numpy(zero_copy_only=False)
                 for start, end in _chunks(held, _CHUNK):
                     part = batch.slice(start, end - start)
                     lists = part.column("ids").fill_null([])
