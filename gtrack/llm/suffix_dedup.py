@@ -31,6 +31,8 @@ _PLACE = np.uint64((1 << 24) - 1)
 #: Passages that a task looks at together, and bytes of text whose stretches meet in one group.
 _BLOCK = 1 << 21
 _GROUP = 1 << 23
+#: Passages whose hashes are held at once; these take many times the memory of the text.
+_HASHED = 1 << 17
 _SORTED = 1 << 20
 #: Documents beyond which an anchor's passages travel one by one, and how many of them a sample must hold to show it.
 _CROWDED = 1_000_000
@@ -62,11 +64,18 @@ class _Stretches:
 
     def __init__(self, length: int, crowded: np.ndarray):
         self.length, self.crowded = length, crowded
-        size = _BLOCK + length
+        size = _HASHED + length
         self.powers, self.inverses = (np.cumprod(np.full(size, base, np.uint64)) for base in (_BASE, _INVERSE))
 
     def cut(self, text: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, number of passages, place of the anchor in it and hash of every stretch; ``valid`` marks where passages start."""
+        parts = []
+        for at in range(0, len(valid), _HASHED):
+            starts, *others = self._cut_part(text[at:at + _HASHED + self.length - 1], valid[at:at + _HASHED])
+            parts.append((starts + at, *others))
+        return tuple(np.concatenate(column) for column in zip(*parts))
+
+    def _cut_part(self, text: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
         hashes = _hashes(text, _ANCHOR, self.powers, self.inverses)
         places = np.arange(len(hashes), dtype=np.uint64)
         anchors = (_smallest(hashes & ~_PLACE | places, self.length - _ANCHOR + 1) & _PLACE).astype(np.int64)
@@ -87,10 +96,12 @@ class _Stretches:
 
 def _blocks(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Text and where passages start in it, then start, id and position of each of its documents, for blocks of a batch."""
-    texts = [(text or "").encode("utf-8", "surrogatepass") for text in batch.column("text").to_pylist()]
-    ends = np.cumsum([len(text) for text in texts])
-    starts = ends - [len(text) for text in texts]
+    texts = [(text.as_py() or "").encode("utf-8", "surrogatepass") for text in batch.column("text")]
+    sizes = np.array([len(text) for text in texts], np.int64)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
     joined = np.frombuffer(b"".join(texts), np.uint8)
+    del texts
     ids, versions = batch.column("doc_id").to_numpy(), batch.column("_version").to_numpy().astype(np.int64)
     for at in range(0, len(joined) - length + 1, _BLOCK):
         text = joined[at:at + _BLOCK + length - 1]

@@ -1,8 +1,10 @@
 """Removed passages against a plain dictionary of every string, and suffix orders against sorting."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gtrack.llm import suffix_dedup
@@ -86,3 +88,17 @@ def test_places_of_stretches_pack_well():
     packed = suffix_dedup._packed(*places)
     assert (suffix_dedup._unpacked(packed) == places).all()
     assert len(packed) < 5 * 6000
+
+
+def test_sending_takes_little_memory_for_its_text():
+    # Made-up letters.
+    text = np.random.default_rng(5).integers(97, 123, 1 << 21, np.uint8).tobytes().decode()
+    batch = pa.record_batch({"doc_id": [1], "text": [text], "_version": pa.array([0], pa.int32())})
+    tracemalloc.start()
+    try:
+        sent = sum(1 for _ in suffix_dedup._sender(50, 2, np.zeros(0, np.uint64))(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sent == 2
+    assert peak < 80_000_000
