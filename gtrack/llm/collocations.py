@@ -29,21 +29,25 @@ UNKNOWN = "und"
 #: Punctuation and line ends cut a text into pieces; pieces are cut into words at spaces and tabs.
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _CUT = bytes.maketrans(_PIECE_ENDS + b"\t", b"\n" * len(_PIECE_ENDS) + b" ")
-#: Bytes of text whose stripes a task builds at once; a longer piece stays whole.
-_CHUNK = 1 << 23
+#: Bytes of text whose stripes a task builds at once, as they take many times its memory; a longer piece stays whole.
+_CHUNK = 1 << 21
 _BITMAP = 1 << 27
 #: Parts that the phrases of a language are ranked in before the best of all parts are.
 _PARTS = 64
 
 
-def _chunks(texts: list[str | None]) -> Iterator[pa.DictionaryArray]:
+def _chunks(texts: pa.StringArray) -> Iterator[pa.DictionaryArray]:
     """The words of all texts with A-Z in lower case, a line end after every piece, and empty words between spaces."""
-    joined = "\n".join([text or "" for text in texts]).encode("utf-8", "surrogatepass").lower().translate(_CUT) + b"\n"
-    start = 0
-    while start < len(joined):
-        end = joined.find(b"\n", start + _CHUNK) + 1 or len(joined)
-        yield pa.array(joined[start:end].replace(b"\n", b" \n ").split(b" "), pa.binary()).dictionary_encode()
-        start = end
+    part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // _CHUNK
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+    for first, last in zip(cuts, cuts[1:]):
+        some = [text or "" for text in texts.slice(first, last - first).to_pylist()]
+        joined = "\n".join(some).encode("utf-8", "surrogatepass").lower().translate(_CUT) + b"\n"
+        start = 0
+        while start < len(joined):
+            end = joined.find(b"\n", start + _CHUNK) + 1 or len(joined)
+            yield pa.array(joined[start:end].replace(b"\n", b" \n ").split(b" "), pa.binary()).dictionary_encode()
+            start = end
 
 
 def _known(hashes: np.ndarray, size: int, bitmap: np.ndarray) -> np.ndarray:
@@ -87,7 +91,7 @@ def _stripes(docs: DataFrame, size: int, bitmap: np.ndarray | None) -> DataFrame
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch.column("lang").unique():
-                for words in _chunks(batch.filter(pc.equal(batch.column("lang"), lang)).column("text").to_pylist()):
+                for words in _chunks(batch.filter(pc.equal(batch.column("lang"), lang)).column("text")):
                     prefixes, stripes = _chunk_stripes(words, size, shared.value)
                     langs = pa.array([lang.as_py()] * len(prefixes), pa.string())
                     yield pa.RecordBatch.from_arrays([langs, prefixes, stripes], ["lang", "prefix", "stripe"])

@@ -2,8 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
+from gtrack.llm import collocations
 from gtrack.llm.collocations import mine_collocations
 
 
@@ -61,3 +65,17 @@ def test_longer_phrases(documents):
 
 def test_tables_without_phrases(documents):
     assert mined(documents, []) == mined(documents, [("a b c", "en")]) == []
+
+
+def test_stripes_take_little_memory_however_many_texts_come(prose):
+    texts = pa.array([None, *[prose(i, 1500) for i in range(100)] * 10])
+    tracemalloc.start()
+    try:
+        words = 0
+        for chunk in collocations._chunks(texts):
+            words += sum(stripe["n"] for row in collocations._chunk_stripes(chunk, 1, None)[1].to_pylist() for stripe in row)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == 1_500_000
+    assert peak < 50_000_000
