@@ -15,9 +15,23 @@ from pyspark.sql import functions as F
 from gtrack.llm import byte_bpe, jobs, language_id, line_dedup, simhash, source_mixing
 from gtrack.plans.workspace import written_table
 
+#: Bytes of rows that Spark hands to a Python worker at once.
+_PYTHON_BATCH = "2m"
+
+
+def _small_python_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python in small batches, in this session from now on.
+
+    Spark's own limit is 10,000 rows or 64 MB. An executor holds such a batch
+    several times for each core, and idle workers keep much of that memory
+    through the later steps.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _PYTHON_BATCH)
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told."""
+    _small_python_batches(spark)
     return language_id.identify_languages(docs).where("accepted").select(*docs.columns)
 
 
@@ -30,6 +44,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    _small_python_batches(spark)
     return simhash.keep_one_of_each_group(docs)
 
 
@@ -44,6 +59,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The ids are written in between. In one job, each core would run a Python
     worker for either step at the same time, each with a vocabulary of its own.
     """
+    _small_python_batches(spark)
     ranks = jobs.rank_file()
     encoded = written_table(byte_bpe.encode_documents(docs, ranks), "token-ids")
     return byte_bpe.decode_documents(encoded, ranks)
